@@ -112,3 +112,5 @@ def read_crossings(spark, path: str) -> DataFrame:
 
 MOVEMENT_COLUMNS = ["intersection_id", "in_link", "in_lon", "in_lat", "out_link", "out_lon", "out_lat"]
 CROSSING_LINK_TYPE = schemas.CROSSING_LINK
+# Field order of an exported movement line.
+MOVEMENT_ORDER = ["in_link", "in_lon", "in_lat", "out_link", "out_lon", "out_lat", "intersection_id"]

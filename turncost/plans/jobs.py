@@ -212,3 +212,13 @@ def passage_sample_per_movement(spark: SparkSession, folder: str, k: int = 50, s
     p = p.select(*cols, F.xxhash64(F.lit(seed), *cols).alias("_r"))
     w = Window.partitionBy(*MOVE_KEY).orderBy("_r")
     return p.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k).select(*cols)
+
+
+def movement_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each movement as a '(a,b,...)' text line into a new folder and read the lines back."""
+    from turncost.session import work_dir
+    from turncost.sources.text import export_movements
+
+    out = work_dir(spark, "movement-lines")
+    export_movements(_moves(spark, folder), out)
+    return spark.read.text(out).withColumnRenamed("value", "line")
