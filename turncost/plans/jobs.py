@@ -222,3 +222,48 @@ def movement_export(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "movement-lines")
     export_movements(_moves(spark, folder), out)
     return spark.read.text(out).withColumnRenamed("value", "line")
+
+
+def road_snapping(spark: SparkSession, folder: str) -> DataFrame:
+    """Snap every archive fix to the nearest road link within tiered radii."""
+    from turncost.functions.parse import lonlat_point
+    from turncost.operators.snapping import snap_to_links
+
+    arc = _in(spark, folder, "travel_archive")
+    pts = arc.select("day_hour", "year", "lonlat", "ternimated", "route_id", lonlat_point(F.col("lonlat")).alias("pt"))
+    return snap_to_links(pts, _in(spark, folder, "road_links")).drop("pt")
+
+
+def network_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Weak and strong components of the road network and node degrees."""
+    from turncost.operators.graph import network_components as components
+
+    return components(_in(spark, folder, "road_links"))
+
+
+def fastest_paths_from_node(spark: SparkSession, folder: str, source_node: int | None = None,
+                            speed_kmh: float = 30.0, hour_of_day: int = 8) -> DataFrame:
+    """Fastest driving time from one node (default: the node with most outgoing links) to all nodes."""
+    from turncost.operators.graph import fastest_paths
+
+    links = _in(spark, folder, "road_links")
+    if source_node is None:
+        source_node = (links.groupBy("from_node").count().orderBy(F.desc("count"), "from_node").first()[0])
+    return fastest_paths(links, _in(spark, folder, "turn_costs"), int(source_node), speed_kmh, hour_of_day)
+
+
+def turn_cost_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted cost of every movement and UTC hour from geometry, hour and traffic."""
+    from turncost.operators.model import feature_rows, fit_and_predict, training_rows
+    from turncost.operators.traffic import hourly_profile, typed_readings
+
+    links = _in(spark, folder, "road_links")
+    moves = _moves(spark, folder)
+    prof = hourly_profile(typed_readings(_in(spark, folder, "traffic_readings")))
+    feed = prof.select(F.trim("road_id").try_cast("bigint").alias("link_id"),
+                       F.pmod(F.col("hour_of_day") - 8, F.lit(24)).cast("int").alias("hour_of_day"),
+                       F.col("mean_speed_kmh").alias("feed_kmh"), "jam_share").where(F.col("link_id").isNotNull())
+    feed = feed.groupBy("link_id", "hour_of_day").agg(F.avg("feed_kmh").alias("feed_kmh"),
+                                                      F.avg("jam_share").alias("jam_share"))
+    preds, _rmse, _base = fit_and_predict(feature_rows(moves, links, feed), training_rows(_passages(spark, folder)))
+    return preds
