@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turncost.functions.geo import running_sum, segment_lengths
-from turncost.plans.sizing import broadcast_if_small
+from turncost.plans.sizing import broadcast_if_small, fits_broadcast
 from turncost.session import checkpoint_root
 
 
@@ -47,53 +47,59 @@ def offset_along_network(links: DataFrame, distance_m: float, max_hops: int = 16
     """
     if distance_m == 0:
         raise ValueError("distance_m must be non-zero")
-    checkpoint_root(links.sparkSession)
-    down = distance_m > 0
-    dist = abs(float(distance_m))
-    near, far = ("from_node", "to_node") if down else ("to_node", "from_node")
+    ids = links.select("link_id") if start_links is None else \
+        start_links.select(F.col(start_links.columns[0]).alias("link_id"))
+    return offsets_from(links, ids.distinct().withColumn("distance_m", F.lit(float(distance_m))), max_hops)
+
 
-    def oriented(shape: Column) -> Column:
-        return shape if down else F.reverse(shape)
+def offsets_from(links: DataFrame, starts: DataFrame, max_hops: int = 16, keep_distance: bool = False) -> DataFrame:
+    """``offset_along_network`` for many (link_id, distance_m) starts at once, in one hop loop.
 
+    Each frontier row carries its own direction, so upstream and downstream walks share
+    every join and checkpoint. ``distance_m`` is returned as an integer unless
+    ``keep_distance`` asks for the double as given.
+    """
+    checkpoint_root(links.sparkSession)
     net = links.select("link_id", "from_node", "to_node", "shape")
-    starts = net
-    if start_links is not None:
-        ids = start_links.select(F.col(start_links.columns[0]).alias("link_id")).distinct()
-        starts = net.join(ids, "link_id", "left_semi")
-    frontier = starts.select(
-        F.col("link_id").alias("start_link"),
+    down = F.col("distance_m") > 0
+    first = starts.where(F.col("distance_m") != 0).join(net, "link_id")
+    frontier = first.select(
+        F.col("link_id").alias("start_link"), F.col("distance_m").cast("double").alias("distance_m"),
+        F.when(down, F.lit(1)).otherwise(F.lit(-1)).alias("dir"),
         F.array("link_id").alias("path"),
-        F.array(F.col(near), F.col(far)).alias("visited"),
+        F.when(down, F.array("from_node", "to_node")).otherwise(F.array("to_node", "from_node")).alias("visited"),
         "link_id",
-        oriented(F.col("shape")).alias("pts"),
-        F.col(far).alias("node"),
-        F.lit(dist).alias("remaining"),
-    )
-    candidates = broadcast_if_small(net.select(
-        F.col("link_id").alias("c_link"), F.col(near).alias("c_near"), F.col(far).alias("c_far"),
-        oriented(F.col("shape")).alias("c_pts")))
-    out_cols = ["start_link", "path", "link_id", "lon", "lat", "reached"]
+        F.when(down, F.col("shape")).otherwise(F.reverse("shape")).alias("pts"),
+        F.when(down, F.col("to_node")).otherwise(F.col("from_node")).alias("node"),
+        F.abs(F.col("distance_m")).cast("double").alias("remaining"),
+    ).checkpoint(eager=True)
+    fwd = net.select(F.lit(1).alias("c_dir"), F.col("link_id").alias("c_link"), F.col("from_node").alias("c_near"),
+                     F.col("to_node").alias("c_far"), F.col("shape").alias("c_pts"))
+    back = net.select(F.lit(-1).alias("c_dir"), F.col("link_id").alias("c_link"), F.col("to_node").alias("c_near"),
+                      F.col("from_node").alias("c_far"), F.reverse("shape").alias("c_pts"))
+    candidates = broadcast_if_small(fwd.unionByName(back))
+    out_cols = ["start_link", "distance_m", "path", "link_id", "lon", "lat", "reached"]
     finished: list[DataFrame] = []
     for hop in range(1, max_hops + 1):
         loc = _locate(F.col("pts"), F.col("remaining"))
-        ev = frontier.select("*", *(v.alias("_" + k) for k, v in loc.items())).checkpoint(eager=True)
+        ev = frontier.select("*", *(v.alias("_" + k) for k, v in loc.items()))
         done = ev.where(F.col("_idx") > 0).withColumn(
             "_p", _interpolate("pts", "_seg", "_cum", "_idx", "remaining"))
-        finished.append(done.select("start_link", "path", "link_id", "_p.lon", "_p.lat",
+        finished.append(done.select("start_link", "distance_m", "path", "link_id", "_p.lon", "_p.lat",
                                     F.lit(True).alias("reached")))
         rest = ev.where(F.coalesce(F.col("_idx"), F.lit(0)) == 0).withColumn(
             "remaining", F.col("remaining") - F.col("_total"))
         last_vertex = F.try_element_at(F.col("pts"), F.lit(-1))
-        stop_cols = ["start_link", "path", "link_id", last_vertex["lon"].alias("lon"),
+        stop_cols = ["start_link", "distance_m", "path", "link_id", last_vertex["lon"].alias("lon"),
                      last_vertex["lat"].alias("lat"), F.lit(False).alias("reached")]
         if hop == max_hops:
             finished.append(rest.select(*stop_cols))
             break
-        step = rest.join(candidates, (rest["node"] == candidates["c_near"])
+        step = rest.join(candidates, (rest["dir"] == candidates["c_dir"]) & (rest["node"] == candidates["c_near"])
                          & ~F.array_contains(rest["visited"], candidates["c_far"]), "left")
         finished.append(step.where(F.col("c_link").isNull()).select(*stop_cols))
         frontier = step.where(F.col("c_link").isNotNull()).select(
-            "start_link",
+            "start_link", "distance_m", "dir",
             F.concat("path", F.array("c_link")).alias("path"),
             F.concat("visited", F.array("c_far")).alias("visited"),
             F.col("c_link").alias("link_id"),
@@ -106,29 +112,35 @@ def offset_along_network(links: DataFrame, distance_m: float, max_hops: int = 16
     result = finished[0]
     for f in finished[1:]:
         result = result.unionByName(f)
-    return result.select(F.col("start_link"), F.lit(int(distance_m)).alias("distance_m"), *out_cols[1:])
+    dist = F.col("distance_m") if keep_distance else F.col("distance_m").cast("int")
+    return result.select("start_link", dist.alias("distance_m"), *out_cols[2:])
 
 
 def best_gate(offsets: DataFrame) -> DataFrame:
-    """Per start link, the reached point of the path whose link-id list sorts first."""
+    """Per start link and distance, the reached point of the path whose link-id list sorts first."""
     return (offsets.where("reached")
-            .groupBy("start_link")
+            .groupBy("start_link", "distance_m")
             .agg(F.min_by(F.struct("lon", "lat"), F.col("path")).alias("gate")))
 
 
 def with_gates(moves: DataFrame, links: DataFrame, gate_m: float = 50.0, max_hops: int = 16) -> DataFrame:
     """Movements with ``in_gate`` (gate_m upstream of the entry) and ``out_gate`` (downstream of the exit).
 
-    The walk runs once per distinct link, not per trip. A gate is NULL when no path
-    reaches the distance or the link is missing from the network.
+    One walk serves every distinct entry link (upstream) and exit link (downstream),
+    not every trip. A gate is NULL when no path reaches the distance or the link is
+    missing from the network.
     """
-    g_in = best_gate(offset_along_network(links, -gate_m, max_hops, moves.select("in_link")))
-    g_out = best_gate(offset_along_network(links, gate_m, max_hops, moves.select("out_link")))
-    return (moves
-            .join(broadcast_if_small(g_in.withColumnRenamed("start_link", "in_link")
-                                     .withColumnRenamed("gate", "in_gate")), "in_link", "left")
-            .join(broadcast_if_small(g_out.withColumnRenamed("start_link", "out_link")
-                                     .withColumnRenamed("gate", "out_gate")), "out_link", "left"))
+    starts = (moves.select(F.col("in_link").alias("link_id"), F.lit(-float(gate_m)).alias("distance_m"))
+              .unionByName(moves.select(F.col("out_link").alias("link_id"), F.lit(float(gate_m)).alias("distance_m")))
+              .distinct())
+    gates = best_gate(offsets_from(links, starts, max_hops, keep_distance=True)).checkpoint(eager=True)
+    g_in = gates.where(F.col("distance_m") < 0).select(F.col("start_link").alias("in_link"),
+                                                        F.col("gate").alias("in_gate"))
+    g_out = gates.where(F.col("distance_m") > 0).select(F.col("start_link").alias("out_link"),
+                                                         F.col("gate").alias("out_gate"))
+    small = fits_broadcast(gates)
+    pick = F.broadcast if small else (lambda d: d)
+    return moves.join(pick(g_in), "in_link", "left").join(pick(g_out), "out_link", "left")
 
 
 def movement_gates(moves: DataFrame, links: DataFrame, gate_m: float = 50.0) -> DataFrame:

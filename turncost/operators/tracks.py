@@ -31,16 +31,27 @@ def _typed_fix(f: Column) -> Column:
 def track_expr(matgps: Column) -> Column:
     """array<struct<link_id, fixes>> in document order; first value wins for a repeated key.
 
-    NULL for NULL or invalid JSON; keys that are not integer link ids are dropped.
+    NULL for NULL or invalid JSON; keys that are not integer link ids are dropped. The
+    document is parsed once; repeated keys are dropped by one left fold that carries the
+    ids seen so far, so no part of the parse is evaluated twice.
     """
     entries = F.map_entries(F.from_json(matgps, "map<string,string>"))
-    legs = F.transform(entries, lambda e: F.struct(
-        F.trim(e["key"]).try_cast("bigint").alias("link_id"),
-        F.transform(F.from_json(e["value"], schemas.RAW_LEG_DDL)["lonlat"], _typed_fix).alias("fixes"),
+    keyed = F.transform(entries, lambda e: F.struct(F.trim(e["key"]).try_cast("bigint").alias("link_id"),
+                                                    e["value"].alias("value")))
+    empty = F.struct(F.array().cast("array<bigint>").alias("seen"),
+                     F.array().cast("array<struct<link_id:bigint,value:string>>").alias("out"))
+
+    def keep_first(acc: Column, e: Column) -> Column:
+        new = e["link_id"].isNotNull() & ~F.array_contains(acc["seen"], e["link_id"])
+        return F.when(new, F.struct(F.concat(acc["seen"], F.array(e["link_id"])).alias("seen"),
+                                    F.concat(acc["out"], F.array(e)).alias("out"))).otherwise(acc)
+
+    firsts = F.aggregate(keyed, empty, keep_first, lambda acc: acc["out"])
+    legs = F.transform(firsts, lambda leg: F.struct(
+        leg["link_id"].alias("link_id"),
+        F.transform(F.from_json(leg["value"], schemas.RAW_LEG_DDL)["lonlat"], _typed_fix).alias("fixes"),
     ))
-    legs = F.filter(legs, lambda leg: leg["link_id"].isNotNull())
-    ids = F.transform(legs, lambda leg: leg["link_id"])
-    return F.filter(legs, lambda leg, i: F.array_position(ids, leg["link_id"]) == i + 1).cast(TRACK_TYPE)
+    return legs.cast(TRACK_TYPE)
 
 
 def decode_tracks(trips: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -54,7 +65,8 @@ def track_fixes(trips: DataFrame) -> DataFrame:
 
     ``pos`` is the 1-based position in the link's fix array; empty arrays give no rows.
     """
-    legs = decode_tracks(trips, ["trip_id"]).select("trip_id", F.explode("track").alias("leg"))
+    legs = (decode_tracks(trips, ["trip_id"]).select("trip_id", F.explode_outer("track").alias("leg"))
+            .where(F.col("leg").isNotNull()))
     return legs.select(
         "trip_id", F.col("leg.link_id").alias("link_id"),
         F.posexplode("leg.fixes").alias("p", "fix"),
@@ -79,20 +91,26 @@ def _leg_ends(track: Column) -> Column:
     ))
 
 
-def match_movements(trips: DataFrame, moves: DataFrame, keep: list[str] | None = None,
-                    broadcast_moves: bool = True) -> DataFrame:
-    """Pair each movement with every trips row having both its links as track keys.
+def trip_ends(trips: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Each trips row reduced to ``ends``: one (link, first fix, last fix) per track key.
 
-    Each trip is reduced to one (link, first fix, last fix) entry per key, exploded once
-    and equi-joined to movements on the entry link; the exit link is then looked up in
-    the trip's own reduced array, so no trip id or second shuffle is needed. Returns the
-    ``keep`` trip columns, all movement columns, ``entry_fix`` (last fix on in_link) and
-    ``exit_fix`` (first fix on out_link). Repeated trips rows give repeated rows.
+    This is the only place the JSON is decoded for matching. The result is far smaller
+    than the raw track and can be materialised once and shared (matching, quarantine).
+    Also carries ``no_track`` (matgps NULL) and ``no_roadid`` (roadid NULL).
     """
     keep = keep if keep is not None else ["trip_id"]
-    ends = trips.select(*keep, _leg_ends(track_expr(F.col("matgps"))).alias("ends"))
-    ends = ends.where(F.size("ends") >= 2)
-    legs = ends.select(*keep, "ends", F.explode("ends").alias("leg"))
+    return trips.select(*keep, F.col("matgps").isNull().alias("no_track"), F.col("roadid").isNull().alias("no_roadid"),
+                        _leg_ends(track_expr(F.col("matgps"))).alias("ends"))
+
+
+def match_ends(ends: DataFrame, moves: DataFrame, keep: list[str] | None = None,
+               broadcast_moves: bool = True) -> DataFrame:
+    """``match_movements`` over the output of ``trip_ends``."""
+    keep = keep if keep is not None else ["trip_id"]
+    # explode_outer plus a filter on the generated column: a filter on ``ends`` itself
+    # (explicit, or the one Spark infers for explode) would be pushed below the scan-side
+    # exchange and repeat the whole decode there.
+    legs = ends.select(*keep, "ends", F.explode_outer("ends").alias("leg")).where(F.col("leg").isNotNull())
     legs = legs.select(*keep, F.col("leg.link_id").alias("in_link"), F.col("leg.last_fix").alias("entry_fix"),
                        F.transform("ends", lambda e: F.struct(e["link_id"].alias("link_id"),
                                                               e["first_fix"].alias("first_fix"))).alias("exits"))
@@ -104,6 +122,19 @@ def match_movements(trips: DataFrame, moves: DataFrame, keep: list[str] | None =
     return j.select(*keep, "in_link", *move_cols, "entry_fix", F.col("_exit.first_fix").alias("exit_fix"))
 
 
+def match_movements(trips: DataFrame, moves: DataFrame, keep: list[str] | None = None,
+                    broadcast_moves: bool = True) -> DataFrame:
+    """Pair each movement with every trips row having both its links as track keys.
+
+    Each trip is reduced to one (link, first fix, last fix) entry per key, exploded once
+    and equi-joined to movements on the entry link; the exit link is then looked up in
+    the trip's own reduced array, so no trip id or second shuffle is needed. Returns the
+    ``keep`` trip columns, all movement columns, ``entry_fix`` (last fix on in_link) and
+    ``exit_fix`` (first fix on out_link). Repeated trips rows give repeated rows.
+    """
+    return match_ends(trip_ends(trips, keep), moves, keep, broadcast_moves)
+
+
 def entry_exit_columns() -> list[Column]:
     """Flat entry and exit fix columns of ``match_movements`` output."""
     cols = []

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from turncost.operators.crossings import movements, parse_crossings
 from turncost.operators.network import with_gates
 from turncost.operators.passages import passage_costs, with_gate_details
-from turncost.operators.tracks import match_movements
+from turncost.operators.tracks import match_ends, trip_ends
 from turncost.plans.sizing import fits_broadcast
 
 
@@ -23,19 +23,26 @@ def gated_movements(crossing_lines: DataFrame, links: DataFrame, gate_m: float =
     return with_gates(moves, links, gate_m).checkpoint(eager=True)
 
 
-def passage_details(crossing_lines: DataFrame, trips: DataFrame, links: DataFrame, gate_m: float = 50.0,
+def passage_details(crossing_lines: DataFrame, trips: DataFrame | None, links: DataFrame, gate_m: float = 50.0,
                     tolerance_m: float = 5.0, keep: list[str] | None = None,
-                    gated: DataFrame | None = None) -> DataFrame:
-    """Every trips row and movement it made, with fixes, distances, lags and gate times."""
+                    gated: DataFrame | None = None, ends: DataFrame | None = None) -> DataFrame:
+    """Every trips row and movement it made, with fixes, distances, lags and gate times.
+
+    ``ends`` may hold the already reduced trips (``trip_ends``) to avoid decoding twice.
+    """
+    keep = keep or ["trip_id"]
     gated = gated if gated is not None else gated_movements(crossing_lines, links, gate_m)
-    matches = match_movements(trips, gated, keep=keep or ["trip_id"], broadcast_moves=fits_broadcast(gated))
+    ends = ends if ends is not None else trip_ends(trips, keep)
+    matches = match_ends(ends, gated, keep=keep, broadcast_moves=fits_broadcast(gated))
     return with_gate_details(matches, gate_m, tolerance_m)
 
 
-def passages(crossing_lines: DataFrame, trips: DataFrame, links: DataFrame, gate_m: float = 50.0,
-             tolerance_m: float = 5.0, tz: str = "UTC", gated: DataFrame | None = None) -> DataFrame:
+def passages(crossing_lines: DataFrame, trips: DataFrame | None, links: DataFrame, gate_m: float = 50.0,
+             tolerance_m: float = 5.0, tz: str = "UTC", gated: DataFrame | None = None,
+             ends: DataFrame | None = None) -> DataFrame:
     """Per trips row and movement: gps_ts, hour_of_day, cost_s or a reject_reason."""
-    return passage_costs(passage_details(crossing_lines, trips, links, gate_m, tolerance_m, gated=gated), tz)
+    return passage_costs(passage_details(crossing_lines, trips, links, gate_m, tolerance_m, gated=gated, ends=ends),
+                         tz)
 
 
 def passages_with(crossing_lines: DataFrame, trips: DataFrame, links: DataFrame, extra: list[str],

@@ -51,6 +51,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self._logs: dict[str, list[dict]] = {}
         if database:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_catalog'")
 
@@ -59,20 +60,36 @@ class Warehouse:
         return f"{self.root}/{name}/_log"
 
     def log(self, name: str) -> list[dict]:
-        """All log records of a table, oldest first (the log is tiny: one row per change)."""
-        try:
-            rows = self.spark.read.schema(LOG_SCHEMA).json(self._log_path(name)).collect()
-        except AnalysisException:
-            return []
-        recs = [r.asDict() for r in rows]
-        order = {"started": 0, "committed": 1, "dropped": 2}
-        return sorted(recs, key=lambda r: (r["ts_ms"] or 0, r["version"] or 0, order.get(r["status"], 3)))
+        """All log records of a table, oldest first (the log is tiny: one row per change).
+
+        The log is read from storage once per table and then kept up to date in memory
+        by this instance's own appends; one writer per table is assumed.
+        """
+        if name not in self._logs:
+            try:
+                rows = self.spark.read.schema(LOG_SCHEMA).json(self._log_path(name)).collect()
+            except AnalysisException:
+                rows = []
+            recs = [r.asDict() for r in rows]
+            order = {"started": 0, "committed": 1, "dropped": 2}
+            self._logs[name] = sorted(recs, key=lambda r: (r["ts_ms"] or 0, r["version"] or 0,
+                                                           order.get(r["status"], 3)))
+        return list(self._logs[name])
+
+    def reload(self, name: str | None = None) -> None:
+        """Forget cached logs so the next access reads storage again (after another writer)."""
+        if name is None:
+            self._logs.clear()
+        else:
+            self._logs.pop(name, None)
 
     def _append_log(self, name: str, **rec) -> None:
         rec.setdefault("ts_ms", int(time.time() * 1000))
         row = {f.name: rec.get(f.name) for f in LOG_SCHEMA.fields}
+        self.log(name)
         (self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1)
          .write.mode("append").json(self._log_path(name)))
+        self._logs[name].append(row)
 
     def current(self, name: str) -> dict | None:
         """The latest committed version record, or None when absent or dropped."""
