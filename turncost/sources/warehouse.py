@@ -128,7 +128,9 @@ class Warehouse:
         if rec is None:
             raise LookupError(f"table {name} does not exist")
         schema = T.StructType.fromJson(json.loads(rec["schema_json"]))
-        return self.spark.read.schema(schema).option("basePath", rec["path"]).parquet(rec["path"])
+        df = self.spark.read.schema(schema).option("basePath", rec["path"]).parquet(rec["path"])
+        # Partition columns come back last; restore the stored column order.
+        return df.select(*[F.col(f"`{n}`") for n in schema.fieldNames()])
 
     # ---- write -----------------------------------------------------------------------
     def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None, run_id: str | None = None,
