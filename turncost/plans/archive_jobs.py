@@ -194,3 +194,86 @@ def route_summary_check(spark: SparkSession, folder: str) -> DataFrame:
 def terminal_daily_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Kilometres per terminal and day from archived fixes."""
     return A.terminal_daily_distance(_archive(spark, folder))
+
+
+# Reference SQL (DuckDB dialect, over views named after the tables) stating what some
+# archive jobs return; tests compare the jobs with them.
+ARCHIVE_SCAN_SQL = """
+SELECT day_hour, year, lonlat, ternimated, route_id,
+       track.lonlat AS track_lonlat, track.kicattime AS track_kicattime, track.speed AS track_speed,
+       track.hdop AS track_hdop, track.direction AS track_direction, track.altitude AS track_altitude,
+       track.road_id AS track_road_id,
+       travel.name AS travel_name, travel.distance AS travel_distance, travel.time AS travel_time,
+       travel.avg_speed AS travel_avg_speed, travel.max_speed AS travel_max_speed,
+       travel.up_speed AS travel_up_speed, travel.brake_times AS travel_brake_times,
+       travel.nost AS travel_nost, travel.noa AS travel_noa, original.route_id AS original_route_id
+FROM travel_archive
+"""
+
+ARCHIVE_BY_BUSIEST_ROUTE_SQL = """
+WITH busiest AS (
+  SELECT route_id FROM travel_archive GROUP BY route_id ORDER BY count(*) DESC, route_id LIMIT 1)
+SELECT day_hour, year, lonlat, ternimated, route_id, track.kicattime AS track_kicattime,
+       track.road_id AS track_road_id, travel.name AS travel_name
+FROM travel_archive WHERE route_id = (SELECT route_id FROM busiest)
+"""
+
+ARCHIVE_BY_BUSIEST_ROAD_SQL = """
+WITH busiest AS (
+  SELECT track.road_id AS road_id FROM travel_archive
+  WHERE track.road_id IS NOT NULL AND track.road_id <> ''
+  GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
+SELECT day_hour, year, lonlat, ternimated, route_id, track.kicattime AS track_kicattime,
+       track.road_id AS track_road_id, travel.name AS travel_name
+FROM travel_archive WHERE track.road_id = (SELECT road_id FROM busiest)
+"""
+
+ARCHIVE_ROAD_LIKE_SQL = """
+SELECT day_hour, year, lonlat, ternimated, route_id, track.kicattime AS track_kicattime,
+       track.road_id AS track_road_id, travel.name AS travel_name
+FROM travel_archive WHERE track.road_id LIKE '%rd12%'
+"""
+
+ARCHIVE_HOURLY_ACTIVITY_SQL = """
+SELECT year, day_hour, count(*) AS fixes_n, count(DISTINCT route_id) AS routes_n,
+       count(DISTINCT ternimated) AS terminals_n
+FROM travel_archive GROUP BY year, day_hour
+"""
+
+ARCHIVE_KEY_RANGES_SQL = """
+WITH splits AS (
+  SELECT lpad(CAST(d AS VARCHAR), 2, '0') || h AS s
+  FROM range(1, 32) t(d), (VALUES ('08'), ('16'), ('23')) v(h)),
+ranged AS (
+  SELECT a.day_hour, (SELECT count(*) FROM splits WHERE s <= a.day_hour) AS range_id FROM travel_archive a)
+SELECT CAST(range_id AS INTEGER) AS range_id, count(*) AS rows_n, min(day_hour) AS min_day_hour,
+       max(day_hour) AS max_day_hour
+FROM ranged GROUP BY range_id
+"""
+
+ARCHIVE_AFTER_DELETE_SQL = """
+WITH busiest AS (
+  SELECT day_hour FROM travel_archive GROUP BY day_hour ORDER BY count(*) DESC, day_hour LIMIT 1)
+SELECT day_hour, count(*) AS rows_n FROM travel_archive
+WHERE day_hour IS DISTINCT FROM (SELECT day_hour FROM busiest) GROUP BY day_hour
+"""
+
+POOR_FIX_REPORT_SQL = """
+WITH f AS (
+  SELECT day_hour, year, lonlat, ternimated, route_id,
+         TRY_CAST(trim(track.speed) AS DOUBLE) AS speed, TRY_CAST(trim(track.hdop) AS DOUBLE) AS hdop,
+         trim(track.road_id) AS road,
+         CASE WHEN len(string_split(lonlat, ',')) = 2 THEN TRY_CAST(trim(string_split(lonlat, ',')[1]) AS DOUBLE) END
+           AS lon,
+         CASE WHEN len(string_split(lonlat, ',')) = 2 THEN TRY_CAST(trim(string_split(lonlat, ',')[2]) AS DOUBLE) END
+           AS lat
+  FROM travel_archive),
+p AS (
+  SELECT day_hour, year, lonlat, ternimated, route_id, list_sort(list_filter([
+    CASE WHEN speed IS NULL OR isnan(speed) OR speed < 0 THEN 'bad_speed' END,
+    CASE WHEN hdop > 5 AND NOT isnan(hdop) THEN 'hdop' END,
+    CASE WHEN road IS NULL OR road = '' THEN 'no_road' END,
+    CASE WHEN lon = 0 AND lat = 0 THEN 'zero_point' END], lambda x: x IS NOT NULL)) AS problems
+  FROM f)
+SELECT * FROM p WHERE len(problems) > 0
+"""
