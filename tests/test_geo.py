@@ -50,3 +50,16 @@ def test_symmetric_and_matches_plain_python(spark, pairs):
 def test_clamps_antipodal_rounding(spark):
     df = spark.range(1).select(haversine_m(F.lit(0.0), F.lit(0.0), F.lit(180.0), F.lit(0.0)).alias("d"))
     assert not math.isnan(df.first().d)
+
+
+def test_with_distance_and_views(spark):
+    from turncost.functions.geo import with_distance
+    from turncost.sources.tables import read_costs, register_views
+
+    df = spark.createDataFrame([((0.0, 0.0), (1.0, 0.0))], "a struct<lon:double,lat:double>, b struct<lon:double,lat:double>")
+    assert with_distance(df, "a", "b", "m").first().m == pytest.approx(111319.4908, abs=1e-4)
+    costs = spark.createDataFrame([(1, 2, 3, 4, 5.0), (1, 2, 3, 5, None)],
+                                  "intersection_id bigint, in_link bigint, out_link bigint, hour_of_day int, cost_s double")
+    register_views(spark, stored_costs=costs)
+    got = read_costs(spark, "stored_costs", ["hour_of_day", "cost_s"], "cost_s IS NOT NULL").collect()
+    assert [tuple(r) for r in got] == [(4, 5.0)]

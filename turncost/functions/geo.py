@@ -75,3 +75,8 @@ def project_on_segment(p: Column, a: Column, b: Column) -> Column:
         (a["lon"] + t * (b["lon"] - a["lon"])).alias("lon"),
         (a["lat"] + t * (b["lat"] - a["lat"])).alias("lat"),
     )
+
+
+def with_distance(df, a: str, b: str, name: str, digits: int | None = 4):
+    """``df`` with column ``name``: metres between struct<lon, lat> columns ``a`` and ``b`` (G1)."""
+    return df.withColumn(name, point_distance_m(F.col(a), F.col(b), digits))

@@ -77,11 +77,15 @@ def archive_road_like(spark: SparkSession, folder: str, pattern: str = "%rd12%")
 
 
 def archive_key_ranges(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the archive grouped into 94 day_hour key ranges, sorted by key within each; summarise."""
+    """Write the archive grouped into 94 day_hour key ranges, sorted by key within each; summarise.
+
+    Rows are range-partitioned on (range_id, key), so a large range is spread over many
+    tasks, each holding a contiguous, sorted slice of it; files land in one folder per range.
+    """
     wh = new_warehouse(spark, "ranges")
     ranged = A.with_range_id(_archive(spark, folder))
     rec = wh.publish("travel_archive_ranged", ranged, partition_by=["range_id"],
-                     repartition_by=["range_id"], sort_within=["range_id", *KEY])
+                     range_by=["range_id", *KEY], sort_within=["range_id", *KEY])
     return A.range_summary(wh.read("travel_archive_ranged", rec))
 
 

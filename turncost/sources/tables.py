@@ -24,3 +24,22 @@ def append_rows(df: DataFrame, table: str) -> None:
     """Append ``df`` to a catalog table by column position, never rewriting earlier rows."""
     schema = df.sparkSession.table(table).schema
     conform(df, schema).write.insertInto(table)
+
+
+def read_costs(source, table: str = "turn_costs", columns: list[str] | None = None, where=None) -> DataFrame:
+    """Stored costs from a ``Warehouse`` (current version) or a catalog table name (S3).
+
+    ``columns`` and ``where`` (a Column or SQL text) are applied to the scan, so Catalyst
+    pushes them into the Parquet reader.
+    """
+    df = source.read(table) if hasattr(source, "read") else source.table(table)
+    if where is not None:
+        df = df.where(where)
+    return df.select(*columns) if columns else df
+
+
+def register_views(spark: SparkSession, **frames: DataFrame) -> list[str]:
+    """Expose DataFrames to SQL as temporary views named by keyword."""
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
+    return sorted(frames)

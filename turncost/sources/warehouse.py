@@ -135,7 +135,8 @@ class Warehouse:
     # ---- write -----------------------------------------------------------------------
     def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None, run_id: str | None = None,
                 base_version: int | None = None, compression: str | None = None,
-                sort_within: list[str] | None = None, repartition_by: list | None = None) -> dict:
+                sort_within: list[str] | None = None, repartition_by: list | None = None,
+                range_by: list | None = None) -> dict:
         """Write ``df`` as the next version of ``name`` and commit it."""
         cur = self.current(name)
         known = [r["version"] for r in self.log(name) if r["version"] is not None]
@@ -150,6 +151,8 @@ class Warehouse:
         out = df
         if repartition_by:
             out = out.repartition(*repartition_by)
+        if range_by:
+            out = out.repartitionByRange(*range_by)
         if sort_within:
             out = out.sortWithinPartitions(*sort_within)
         w = out.write.mode("errorifexists").option("compression", codec)
