@@ -32,7 +32,9 @@ def read_costs(source, table: str = "turn_costs", columns: list[str] | None = No
     ``columns`` and ``where`` (a Column or SQL text) are applied to the scan, so Catalyst
     pushes them into the Parquet reader.
     """
-    df = source.read(table) if hasattr(source, "read") else source.table(table)
+    from turncost.sources.warehouse import Warehouse
+
+    df = source.read(table) if isinstance(source, Warehouse) else source.table(table)
     if where is not None:
         df = df.where(where)
     return df.select(*columns) if columns else df
