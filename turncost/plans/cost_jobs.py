@@ -15,7 +15,7 @@ from turncost import schemas
 from turncost.operators import costs as C
 from turncost.operators.crossings import movements, parse_crossings
 from turncost.plans import passages as P
-from turncost.plans.refresh import blended_costs, load_costs, refresh_costs
+from turncost.plans.refresh import load_costs, refresh_costs
 from turncost.session import work_dir
 from turncost.sources.inputs import read_input
 from turncost.sources.tables import append_rows, create_append_table

@@ -255,15 +255,9 @@ def fastest_paths_from_node(spark: SparkSession, folder: str, source_node: int |
 def turn_cost_model(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted cost of every movement and UTC hour from geometry, hour and traffic."""
     from turncost.operators.model import feature_rows, fit_and_predict, training_rows
-    from turncost.operators.traffic import hourly_profile, typed_readings
+    from turncost.operators.traffic import link_feed_by_utc_hour, typed_readings
 
-    links = _in(spark, folder, "road_links")
-    moves = _moves(spark, folder)
-    prof = hourly_profile(typed_readings(_in(spark, folder, "traffic_readings")))
-    feed = prof.select(F.trim("road_id").try_cast("bigint").alias("link_id"),
-                       F.pmod(F.col("hour_of_day") - 8, F.lit(24)).cast("int").alias("hour_of_day"),
-                       F.col("mean_speed_kmh").alias("feed_kmh"), "jam_share").where(F.col("link_id").isNotNull())
-    feed = feed.groupBy("link_id", "hour_of_day").agg(F.avg("feed_kmh").alias("feed_kmh"),
-                                                      F.avg("jam_share").alias("jam_share"))
-    preds, _rmse, _base = fit_and_predict(feature_rows(moves, links, feed), training_rows(_passages(spark, folder)))
+    feed = link_feed_by_utc_hour(typed_readings(_in(spark, folder, "traffic_readings")))
+    features = feature_rows(_moves(spark, folder), _in(spark, folder, "road_links"), feed)
+    preds, _rmse, _base = fit_and_predict(features, training_rows(_passages(spark, folder)))
     return preds

@@ -133,21 +133,33 @@ class Warehouse:
         return df.select(*[F.col(f"`{n}`") for n in schema.fieldNames()])
 
     # ---- write -----------------------------------------------------------------------
-    def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None, run_id: str | None = None,
-                base_version: int | None = None, compression: str | None = None,
-                sort_within: list[str] | None = None, repartition_by: list | None = None,
-                range_by: list | None = None) -> dict:
-        """Write ``df`` as the next version of ``name`` and commit it."""
+    def begin_version(self, name: str, schema: T.StructType, partition_by: list[str] | None = None,
+                      run_id: str | None = None, base_version: int | None = None,
+                      compression: str | None = None) -> dict:
+        """Log the start of a new version and return its record; nothing is visible yet."""
         cur = self.current(name)
         known = [r["version"] for r in self.log(name) if r["version"] is not None]
         version = (max(known) + 1) if known else 1
-        run_id = run_id or uuid.uuid4().hex[:12]
         path = f"{self.root}/{name}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         part = list(partition_by) if partition_by is not None else (cur["partition_by"] if cur else None) or []
         codec = compression or (cur["compression"] if cur else None) or "snappy"
-        rec = dict(version=version, run_id=run_id, base_version=base_version, path=path,
-                   schema_json=df.schema.json(), partition_by=part, compression=codec)
+        rec = dict(version=version, run_id=run_id or uuid.uuid4().hex[:12], base_version=base_version, path=path,
+                   schema_json=schema.json(), partition_by=part, compression=codec)
         self._append_log(name, status="started", **rec)
+        return rec
+
+    def commit_version(self, name: str, rec: dict) -> dict:
+        """Make a version written at ``rec['path']`` the current one."""
+        self._append_log(name, status="committed", **{k: v for k, v in rec.items() if k != "status"})
+        self._register(name, rec)
+        return {**rec, "status": "committed"}
+
+    def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None, run_id: str | None = None,
+                base_version: int | None = None, compression: str | None = None,
+                sort_within: list[str] | None = None, repartition_by: list | None = None,
+                range_by: list | None = None) -> dict:
+        """Write ``df`` as the next version of ``name`` and commit it."""
+        rec = self.begin_version(name, df.schema, partition_by, run_id, base_version, compression)
         out = df
         if repartition_by:
             out = out.repartition(*repartition_by)
@@ -155,13 +167,11 @@ class Warehouse:
             out = out.repartitionByRange(*range_by)
         if sort_within:
             out = out.sortWithinPartitions(*sort_within)
-        w = out.write.mode("errorifexists").option("compression", codec)
-        if part:
-            w = w.partitionBy(*part)
-        w.parquet(path)
-        self._append_log(name, status="committed", **rec)
-        self._register(name, rec)
-        return {**rec, "status": "committed"}
+        w = out.write.mode("errorifexists").option("compression", rec["compression"])
+        if rec["partition_by"]:
+            w = w.partitionBy(*rec["partition_by"])
+        w.parquet(rec["path"])
+        return self.commit_version(name, rec)
 
     def create_if_absent(self, name: str, schema: T.StructType, partition_by: list[str] | None = None) -> dict:
         """Create an empty table with ``schema`` unless it exists; returns the current record."""
