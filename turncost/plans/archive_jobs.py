@@ -200,7 +200,7 @@ def terminal_daily_distance(spark: SparkSession, folder: str) -> DataFrame:
     return A.terminal_daily_distance(_archive(spark, folder))
 
 
-# Reference SQL (DuckDB dialect, over views named after the tables) stating what some
+# Expected-result SQL (DuckDB dialect, over views named after the tables) stating what some
 # archive jobs return; tests compare the jobs with them.
 ARCHIVE_SCAN_SQL = """
 SELECT day_hour, year, lonlat, ternimated, route_id,
