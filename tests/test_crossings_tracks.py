@@ -10,6 +10,7 @@ def _parse(spark, lines):
 
 
 def test_reject_reasons(spark):
+    # Crossing lines made up for the test, each broken in one way.
     rows = _parse(spark, ["", "   \r", "X5->1->1:0,0;1,1 2:1,1;2,2", "5->1:0,0;1,1 2:1,1;2,2",
                           "5->1->1:0,0;1,1", "5->1->1:0,0 2:1,1;2,2", "5->1->1:0,a;1,1 2:1,1;2,2",
                           None, "5->1->1:0,0;1,1 2:1,1;2,2 \r"])
@@ -58,6 +59,7 @@ def test_decode_variants(spark):
 
 
 def test_exact_keys_versus_substring_filter(spark):
+    # A made-up track whose key 1012 contains the text of link 101.
     doc = '{"1012":{"lonlat":[{"lon":0,"lat":0}]},"202":{"lonlat":[{"lon":0,"lat":0}]}}'
     trips = spark.createDataFrame([(1, "V", None, "1012,202", doc, None)], schemas.TRIPS)
     moves = spark.createDataFrame([(9, 101, 0.0, 0.0, 202, 0.0, 0.0)],

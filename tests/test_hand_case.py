@@ -23,6 +23,7 @@ def _links(spark):
 
 
 def _trip(tid, lon_in, lon_out):
+    """A made-up trip with one fix on each link."""
     doc = {"101": {"lonlat": [{"lon": lon_in, "lat": 0, "DEVtimestamp": 1000, "GPStimestamp": GPS0, "speed": 36}]},
            "202": {"lonlat": [{"lon": lon_out, "lat": 0, "DEVtimestamp": 1030, "GPStimestamp": GPS0 + 30,
                                "speed": 36}]}}

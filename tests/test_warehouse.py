@@ -44,6 +44,7 @@ def test_truncate_keeps_schema_and_catalog(spark):
 
 
 def _archive_rows(spark):
+    # Archive rows made up for the test: a repeated key and a NULL key part.
     track = ("1,1", "2026-03-01 00:00:00", "10", "1", "0", "0", "RD1")
     travel = ("n", "1", "1", "1", "1", "1", "1", "1", "1")
     rows = [("0108", "2026", "1,1", "T1", "R1", track, travel, ("R1",)),
