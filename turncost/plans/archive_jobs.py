@@ -145,15 +145,19 @@ def recompress(wh: Warehouse, table: str, codec: str = "snappy") -> dict:
 
 
 def archive_recompress(spark: SparkSession, folder: str, codec: str = "snappy") -> DataFrame:
-    """Rewrite the archive, traffic and cost tables with ``codec``; row counts after."""
-    from turncost.plans.traffic_jobs import load_traffic
+    """Store the archive, traffic readings and cost tables, rewrite each with ``codec``; row counts.
+
+    Each table is stored as given (keyed, the archive partitioned by day_hour) and then
+    rewritten as a new version with the codec, same rows, schema and partitioning.
+    """
     wh = new_warehouse(spark, "recompress", catalog=True)
     load_archive(wh, _archive(spark, folder))
-    load_traffic(wh, read_input(spark, folder, "traffic_readings"))
+    readings = read_input(spark, folder, "traffic_readings")
+    wh.create_if_absent("traffic_readings", schemas.TRAFFIC_READINGS)
+    wh.upsert("traffic_readings", readings.dropDuplicates(schemas.TRAFFIC_KEY), schemas.TRAFFIC_KEY)
     load_costs(wh, read_input(spark, folder, "turn_costs"))
-    names = ["travel_archive", "traffic", "turn_costs"]
     counts = []
-    for n in names:
+    for n in ("travel_archive", "traffic_readings", "turn_costs"):
         recompress(wh, n, codec)
         counts.append(wh.read(n).select(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("rows_n")))
     out = counts[0]
