@@ -15,6 +15,7 @@ from turncost import schemas
 from turncost.operators import costs as C
 from turncost.operators.crossings import movements, parse_crossings
 from turncost.plans import passages as P
+from turncost.plans.jobs import MOVEMENTS_CTES, MOVEMENTS_SELECT
 from turncost.plans.refresh import load_costs, refresh_costs
 from turncost.session import work_dir
 from turncost.sources.inputs import read_input
@@ -120,3 +121,13 @@ def passage_append(spark: SparkSession, folder: str, runs: int = 1) -> DataFrame
         append_rows(batch, table)
     spark.sql(f"REFRESH TABLE {table}")
     return spark.table(table)
+
+
+# Expected-result SQL (DuckDB dialect): stored link pairs that no current movement defines.
+STALE_MOVEMENT_REPORT_SQL = MOVEMENTS_CTES + ", moves AS (" + MOVEMENTS_SELECT + """),
+triples AS (SELECT intersection_id, in_link, out_link, count(*) AS hours_n FROM turn_costs GROUP BY ALL),
+stale AS (SELECT t.* FROM triples t ANTI JOIN moves m USING (intersection_id, in_link, out_link))
+SELECT s.intersection_id, s.in_link, s.out_link,
+       coalesce(a.to_node = b.from_node, false) AS adjacent, s.hours_n
+FROM stale s LEFT JOIN road_links a ON a.link_id = s.in_link LEFT JOIN road_links b ON b.link_id = s.out_link
+"""

@@ -261,3 +261,41 @@ def turn_cost_model(spark: SparkSession, folder: str) -> DataFrame:
     features = feature_rows(_moves(spark, folder), _in(spark, folder, "road_links"), feed)
     preds, _rmse, _base = fit_and_predict(features, training_rows(_passages(spark, folder)))
     return preds
+
+
+# Expected-result SQL (DuckDB dialect, over views named after the tables) for the
+# movements of the good crossing lines; tests compare ``movements_job`` with it.
+MOVEMENTS_CTES = r"""
+WITH l AS (SELECT regexp_replace(line, '\s+$', '') AS s FROM crossing_lines),
+f AS (SELECT string_split(s, '->') AS p FROM l WHERE s IS NOT NULL AND s <> ''),
+g AS (SELECT p[1] AS id, string_split(p[3], ' ') AS toks FROM f
+      WHERE len(p) = 3 AND regexp_full_match(p[1], '[0-9]+') AND TRY_CAST(p[1] AS BIGINT) IS NOT NULL),
+ok AS (
+  SELECT CAST(id AS BIGINT) AS intersection_id, toks FROM g
+  WHERE len(toks) >= 2 AND list_bool_and(list_transform(toks, lambda t:
+    len(string_split(t, ':')) = 2 AND regexp_full_match(string_split(t, ':')[1], '[0-9]+')
+    AND TRY_CAST(string_split(t, ':')[1] AS BIGINT) IS NOT NULL
+    AND len(string_split(string_split(t, ':')[2], ';')) >= 2
+    AND list_bool_and(list_transform(string_split(string_split(t, ':')[2], ';'), lambda v:
+      len(string_split(v, ',')) = 2
+      AND coalesce(NOT isnan(TRY_CAST(string_split(v, ',')[1] AS DOUBLE)), false)
+      AND coalesce(NOT isnan(TRY_CAST(string_split(v, ',')[2] AS DOUBLE)), false)))))),
+m AS (
+  SELECT intersection_id,
+         CAST(string_split(toks[1], ':')[1] AS BIGINT) AS in_link,
+         string_split(string_split(string_split(toks[1], ':')[2], ';')[-1], ',') AS a,
+         CAST(string_split(toks[-1], ':')[1] AS BIGINT) AS out_link,
+         string_split(string_split(string_split(toks[-1], ':')[2], ';')[1], ',') AS b
+  FROM ok),
+anchors AS (
+  SELECT intersection_id, in_link, out_link,
+         min({'in_lon': CAST(a[1] AS DOUBLE), 'in_lat': CAST(a[2] AS DOUBLE),
+              'out_lon': CAST(b[1] AS DOUBLE), 'out_lat': CAST(b[2] AS DOUBLE)}) AS x
+  FROM m GROUP BY intersection_id, in_link, out_link)
+"""
+MOVEMENTS_SELECT = """
+SELECT intersection_id, in_link, x.in_lon AS in_lon, x.in_lat AS in_lat, out_link, x.out_lon AS out_lon,
+       x.out_lat AS out_lat
+FROM anchors
+"""
+MOVEMENTS_SQL = MOVEMENTS_CTES + MOVEMENTS_SELECT
