@@ -299,3 +299,35 @@ SELECT intersection_id, in_link, x.in_lon AS in_lon, x.in_lat AS in_lat, out_lin
 FROM anchors
 """
 MOVEMENTS_SQL = MOVEMENTS_CTES + MOVEMENTS_SELECT
+
+# Expected-result SQL (DuckDB dialect) for every crossing line, parsed or set aside.
+CROSSING_INGEST_SQL = r"""
+WITH l AS (SELECT line AS raw, regexp_replace(line, '\s+$', '') AS s FROM crossing_lines),
+f AS (SELECT raw, s, string_split(s, '->') AS p FROM l),
+g AS (SELECT raw, s, p, CASE WHEN regexp_full_match(p[1], '[0-9]+') THEN TRY_CAST(p[1] AS BIGINT) END AS iid,
+             string_split(p[3], ' ') AS toks FROM f),
+v AS (
+  SELECT *, list_bool_and(list_transform(toks, lambda t:
+    len(string_split(t, ':')) = 2 AND regexp_full_match(string_split(t, ':')[1], '[0-9]+')
+    AND TRY_CAST(string_split(t, ':')[1] AS BIGINT) IS NOT NULL
+    AND len(string_split(string_split(t, ':')[2], ';')) >= 2
+    AND list_bool_and(list_transform(string_split(string_split(t, ':')[2], ';'), lambda x:
+      len(string_split(x, ',')) = 2
+      AND coalesce(NOT isnan(TRY_CAST(string_split(x, ',')[1] AS DOUBLE)), false)
+      AND coalesce(NOT isnan(TRY_CAST(string_split(x, ',')[2] AS DOUBLE)), false))))) AS links_ok
+  FROM g),
+r AS (
+  SELECT *, CASE WHEN raw IS NULL OR s = '' THEN 'blank'
+                 WHEN len(p) < 3 THEN 'missing field'
+                 WHEN iid IS NULL THEN 'bad id'
+                 WHEN len(p) > 3 OR len(toks) < 2 OR NOT links_ok THEN 'bad link' END AS reject_reason
+  FROM v)
+SELECT raw, iid AS intersection_id, CASE WHEN len(p) >= 3 THEN p[2] END AS signal,
+       CASE WHEN reject_reason IS NULL THEN list_transform(toks, lambda t: {
+         'link_id': CAST(string_split(t, ':')[1] AS BIGINT),
+         'shape': list_transform(string_split(string_split(t, ':')[2], ';'), lambda x: {
+           'lon': CAST(string_split(x, ',')[1] AS DOUBLE), 'lat': CAST(string_split(x, ',')[2] AS DOUBLE)})}) END
+         AS links,
+       reject_reason
+FROM r
+"""
