@@ -331,3 +331,29 @@ SELECT raw, iid AS intersection_id, CASE WHEN len(p) >= 3 THEN p[2] END AS signa
        reject_reason
 FROM r
 """
+
+# Expected-result SQL (DuckDB dialect) for the decoded fixes of every trips row.
+TRIP_TRACK_DECODE_SQL = r"""
+WITH t AS (
+  SELECT row_number() OVER () AS rid, trip_id, matgps FROM trips
+  WHERE matgps IS NOT NULL AND json_valid(matgps) AND json_type(matgps) = 'OBJECT'),
+k AS (SELECT rid, trip_id, matgps, unnest(json_keys(matgps)) AS key FROM t),
+kd AS (SELECT DISTINCT rid, trip_id, matgps, key FROM k WHERE TRY_CAST(trim(key) AS BIGINT) IS NOT NULL),
+v AS (SELECT rid, trip_id, TRY_CAST(trim(key) AS BIGINT) AS link_id,
+             json_extract(matgps, '$."' || key || '"') AS val FROM kd),
+o AS (SELECT rid, trip_id, link_id,
+             CASE WHEN json_type(val) = 'OBJECT' THEN val
+                  WHEN json_type(val) = 'VARCHAR' AND json_valid(json_extract_string(val, '$'))
+                    THEN json(json_extract_string(val, '$')) END AS obj FROM v),
+a AS (SELECT rid, trip_id, link_id, json_extract(obj, '$.lonlat') AS arr FROM o
+      WHERE json_type(json_extract(obj, '$.lonlat')) = 'ARRAY'),
+f AS (SELECT rid, trip_id, link_id, unnest(CAST(arr AS JSON[])) AS fx,
+             generate_subscripts(CAST(arr AS JSON[]), 1) AS pos FROM a)
+SELECT trip_id, link_id, CAST(pos AS INTEGER) AS pos,
+       TRY_CAST(trim(json_extract_string(fx, '$.lon')) AS DOUBLE) AS lon,
+       TRY_CAST(trim(json_extract_string(fx, '$.lat')) AS DOUBLE) AS lat,
+       TRY_CAST(trim(json_extract_string(fx, '$.DEVtimestamp')) AS BIGINT) AS dev_ts,
+       TRY_CAST(trim(json_extract_string(fx, '$.GPStimestamp')) AS BIGINT) AS gps_ts,
+       TRY_CAST(trim(json_extract_string(fx, '$.speed')) AS DOUBLE) AS speed_kmh
+FROM f
+"""
