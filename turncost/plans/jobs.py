@@ -333,14 +333,18 @@ FROM r
 """
 
 # Expected-result SQL (DuckDB dialect) for the decoded fixes of every trips row.
-TRIP_TRACK_DECODE_SQL = r"""
-WITH t AS (
-  SELECT row_number() OVER () AS rid, trip_id, matgps FROM trips
+# Common table expressions naming each trips row (rid) and its integer track keys (v).
+TRACK_KEY_CTES = r"""
+t AS (
+  SELECT row_number() OVER () AS rid, trip_id, vehicle_id, matgps FROM trips
   WHERE matgps IS NOT NULL AND json_valid(matgps) AND json_type(matgps) = 'OBJECT'),
 k AS (SELECT rid, trip_id, matgps, unnest(json_keys(matgps)) AS key FROM t),
 kd AS (SELECT DISTINCT rid, trip_id, matgps, key FROM k WHERE TRY_CAST(trim(key) AS BIGINT) IS NOT NULL),
 v AS (SELECT rid, trip_id, TRY_CAST(trim(key) AS BIGINT) AS link_id,
-             json_extract(matgps, '$."' || key || '"') AS val FROM kd),
+             json_extract(matgps, '$."' || key || '"') AS val FROM kd)
+"""
+
+TRIP_TRACK_DECODE_SQL = "WITH " + TRACK_KEY_CTES + r""",
 o AS (SELECT rid, trip_id, link_id,
              CASE WHEN json_type(val) = 'OBJECT' THEN val
                   WHEN json_type(val) = 'VARCHAR' AND json_valid(json_extract_string(val, '$'))
@@ -357,3 +361,16 @@ SELECT trip_id, link_id, CAST(pos AS INTEGER) AS pos,
        TRY_CAST(trim(json_extract_string(fx, '$.speed')) AS DOUBLE) AS speed_kmh
 FROM f
 """
+
+# Expected-result SQL (DuckDB dialect): trips rows paired with movements whose two links are keys.
+TRIP_MOVEMENT_MATCH_SQL = MOVEMENTS_CTES + ", moves AS (" + MOVEMENTS_SELECT + "), " + TRACK_KEY_CTES + """
+SELECT a.trip_id, m.intersection_id, m.in_link, m.out_link
+FROM v a JOIN moves m ON a.link_id = m.in_link JOIN v b ON b.rid = a.rid AND b.link_id = m.out_link
+"""
+
+TURN_RATIOS_SQL = "WITH mt AS (" + TRIP_MOVEMENT_MATCH_SQL + """),
+per AS (SELECT intersection_id, in_link, out_link, count(*) AS trips_n FROM mt GROUP BY ALL)
+SELECT intersection_id, in_link, out_link, trips_n,
+       trips_n / sum(trips_n) OVER (PARTITION BY intersection_id, in_link) AS share
+FROM per
+"""
