@@ -374,3 +374,26 @@ SELECT intersection_id, in_link, out_link, trips_n,
        trips_n / sum(trips_n) OVER (PARTITION BY intersection_id, in_link) AS share
 FROM per
 """
+
+# Expected-result SQL (DuckDB dialect): last fix on the entry link, first fix on the exit link.
+_FIX_FIELDS = """
+       TRY_CAST(trim(json_extract_string({f}, '$.lon')) AS DOUBLE) AS {p}_lon,
+       TRY_CAST(trim(json_extract_string({f}, '$.lat')) AS DOUBLE) AS {p}_lat,
+       TRY_CAST(trim(json_extract_string({f}, '$.DEVtimestamp')) AS BIGINT) AS {p}_dev_ts,
+       TRY_CAST(trim(json_extract_string({f}, '$.GPStimestamp')) AS BIGINT) AS {p}_gps_ts,
+       TRY_CAST(trim(json_extract_string({f}, '$.speed')) AS DOUBLE) AS {p}_speed_kmh"""
+
+ENTRY_EXIT_FIXES_SQL = MOVEMENTS_CTES + ", moves AS (" + MOVEMENTS_SELECT + "), " + TRACK_KEY_CTES + """,
+o AS (SELECT rid, trip_id, link_id,
+             CASE WHEN json_type(val) = 'OBJECT' THEN val
+                  WHEN json_type(val) = 'VARCHAR' AND json_valid(json_extract_string(val, '$'))
+                    THEN json(json_extract_string(val, '$')) END AS obj FROM v),
+e AS (SELECT rid, trip_id, link_id,
+             CASE WHEN json_type(json_extract(obj, '$.lonlat')) = 'ARRAY'
+                  THEN json_extract(obj, '$.lonlat[0]') END AS first_fix,
+             CASE WHEN json_type(json_extract(obj, '$.lonlat')) = 'ARRAY'
+                  THEN json_extract(obj, '$.lonlat[#-1]') END AS last_fix FROM o)
+SELECT a.trip_id, m.intersection_id, m.in_link, m.out_link,""" + _FIX_FIELDS.format(f="a.last_fix", p="in") + "," + \
+    _FIX_FIELDS.format(f="b.first_fix", p="out") + """
+FROM e a JOIN moves m ON a.link_id = m.in_link JOIN e b ON b.rid = a.rid AND b.link_id = m.out_link
+"""
