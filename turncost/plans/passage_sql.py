@@ -123,3 +123,74 @@ SELECT c.intersection_id, c.in_link, c.out_link, c.hour_of_day,
        CASE WHEN h.m IS NULL THEN c.cost_s ELSE (c.cost_s + h.m) / 2 END AS cost_s
 FROM turn_costs c LEFT JOIN hourly h USING (in_link, out_link, hour_of_day)
 """
+
+_VALID = "passages WHERE cost_s IS NOT NULL"
+_HOURLY = ",\nhourly AS (SELECT in_link, out_link, hour_of_day, avg(cost_s) AS m, count(*) AS n FROM " + _VALID + \
+    " GROUP BY ALL)"
+_KEY = "intersection_id, in_link, out_link, hour_of_day"
+
+INTERSECTION_HOURLY_DELAY_SQL = passage_sql() + f"""
+SELECT intersection_id, hour_of_day, avg(cost_s) AS mean_cost_s, count(*) AS passages_n
+FROM {_VALID} GROUP BY intersection_id, hour_of_day
+"""
+
+WEEKDAY_HOUR_COSTS_SQL = passage_sql() + f"""
+SELECT in_link, out_link,
+       CASE WHEN dayofweek(make_timestamp(gps_ts * 1000000)) IN (0, 6) THEN 'weekend' ELSE 'weekday' END AS day_kind,
+       hour_of_day, avg(cost_s) AS mean_cost_s, count(*) AS passages_n
+FROM {_VALID} GROUP BY ALL
+"""
+
+BUSIEST_MOVEMENTS_TOP20_SQL = passage_sql() + f""",
+per AS (SELECT intersection_id, in_link, out_link, count(*) AS passages_n, avg(cost_s) AS mean_cost_s
+        FROM {_VALID} GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (ORDER BY passages_n DESC, intersection_id, in_link, out_link) AS r FROM per)
+SELECT CAST(r AS INTEGER) AS rank_n, intersection_id, in_link, out_link, passages_n, mean_cost_s
+FROM ranked WHERE r <= 20
+"""
+
+SLOWEST_MOVEMENT_PER_INTERSECTION_SQL = passage_sql() + f""",
+per AS (SELECT intersection_id, in_link, out_link, avg(cost_s) AS mean_cost_s, count(*) AS passages_n
+        FROM {_VALID} GROUP BY ALL)
+SELECT intersection_id, in_link, out_link, mean_cost_s, passages_n FROM per
+QUALIFY row_number() OVER (PARTITION BY intersection_id ORDER BY mean_cost_s DESC, in_link, out_link) = 1
+"""
+
+PASSAGE_OUTLIERS_SQL = passage_sql() + f"""
+SELECT trip_id, intersection_id, in_link, out_link, gps_ts, hour_of_day, cost_s,
+       CASE WHEN cost_s < 0 THEN 'negative' ELSE 'too_long' END AS kind
+FROM {_VALID} AND (cost_s < 0 OR cost_s > 600)
+"""
+
+PASSAGE_APPEND_SQL = passage_sql() + f"""
+SELECT intersection_id, in_link, out_link, gps_ts, cost_s FROM {_VALID}
+"""
+
+TURN_COST_REFRESH_COLD_START_SQL = passage_sql() + _HOURLY + f""",
+observed AS (SELECT DISTINCT m.intersection_id, m.in_link, m.out_link, h.hour_of_day, h.m
+             FROM moves m JOIN hourly h USING (in_link, out_link))
+SELECT c.intersection_id, c.in_link, c.out_link, c.hour_of_day,
+       CASE WHEN h.m IS NULL THEN c.cost_s WHEN c.cost_s IS NULL THEN h.m ELSE (c.cost_s + h.m) / 2 END AS cost_s
+FROM turn_costs c LEFT JOIN hourly h USING (in_link, out_link, hour_of_day)
+UNION ALL
+SELECT o.intersection_id, o.in_link, o.out_link, o.hour_of_day, o.m
+FROM observed o ANTI JOIN turn_costs c USING ({_KEY})
+"""
+
+COST_CHANGE_REPORT_SQL = passage_sql() + _HOURLY + f""",
+blended AS (SELECT c.*, h.m, CASE WHEN h.m IS NULL THEN c.cost_s ELSE (c.cost_s + h.m) / 2 END AS new_cost_s
+            FROM turn_costs c LEFT JOIN hourly h USING (in_link, out_link, hour_of_day))
+SELECT {_KEY}, cost_s AS old_cost_s, new_cost_s, new_cost_s - cost_s AS delta_s, m AS observed_mean_s
+FROM blended WHERE cost_s IS NOT NULL AND new_cost_s IS NOT NULL AND cost_s <> new_cost_s
+"""
+
+COST_COVERAGE_GAPS_SQL = passage_sql() + _HOURLY + f""",
+observed AS (SELECT DISTINCT m.intersection_id, m.in_link, m.out_link, h.hour_of_day, h.n
+             FROM moves m JOIN hourly h USING (in_link, out_link))
+SELECT 'unobserved' AS gap, {_KEY}, cost_s AS stored_cost_s, CAST(0 AS BIGINT) AS passages_n
+FROM turn_costs c ANTI JOIN hourly h USING (in_link, out_link, hour_of_day)
+UNION ALL
+SELECT 'unstored', {_KEY}, CAST(NULL AS DOUBLE), n FROM observed o ANTI JOIN turn_costs c USING ({_KEY})
+"""
+
+COST_PREVIEW_SQL = "SELECT * FROM (" + TURN_COST_REFRESH_SQL + f") ORDER BY {_KEY} LIMIT 20"
