@@ -285,3 +285,22 @@ p AS (
   FROM f)
 SELECT * FROM p WHERE len(problems) > 0
 """
+
+_KEYS_PRESENT = ("day_hour IS NOT NULL AND year IS NOT NULL AND lonlat IS NOT NULL AND ternimated IS NOT NULL"
+                 " AND route_id IS NOT NULL")
+ARCHIVE_LOAD_SQL = f"""
+SELECT day_hour, year, lonlat, ternimated, route_id, track, travel, original FROM travel_archive
+WHERE {_KEYS_PRESENT}
+"""
+ROAD_LOOKUP_BUILD_SQL = f"""
+SELECT day_hour, year, lonlat, ternimated, route_id, track.road_id AS road_id FROM travel_archive WHERE {_KEYS_PRESENT}
+"""
+ARCHIVE_DROP_COLUMN_GROUP_SQL = f"""
+SELECT day_hour, year, lonlat, ternimated, route_id, track, original FROM travel_archive WHERE {_KEYS_PRESENT}
+"""
+ROAD_LOOKUP_DROP_SQL = "SELECT CAST(NULL AS VARCHAR) AS table_name WHERE false"
+ARCHIVE_RECOMPRESS_SQL = f"""
+SELECT 'travel_archive' AS table_name, count(*) AS rows_n FROM travel_archive WHERE {_KEYS_PRESENT}
+UNION ALL SELECT 'traffic_readings', count(*) FROM (SELECT DISTINCT road_id, traffic_time FROM traffic_readings)
+UNION ALL SELECT 'turn_costs', count(*) FROM turn_costs
+"""

@@ -131,3 +131,6 @@ SELECT s.intersection_id, s.in_link, s.out_link,
        coalesce(a.to_node = b.from_node, false) AS adjacent, s.hours_n
 FROM stale s LEFT JOIN road_links a ON a.link_id = s.in_link LEFT JOIN road_links b ON b.link_id = s.out_link
 """
+
+COST_TABLE_LOAD_SQL = "SELECT intersection_id, in_link, out_link, hour_of_day, cost_s FROM turn_costs"
+COST_TABLE_TRUNCATE_SQL = COST_TABLE_LOAD_SQL + " WHERE false"

@@ -75,7 +75,7 @@ ends AS (SELECT rid, trip_id, link_id,
                 CASE WHEN json_type(json_extract(obj, '$.lonlat')) = 'ARRAY'
                      THEN json_extract(obj, '$.lonlat[#-1]') END AS last_fix FROM o),
 pf AS (
-  SELECT a.trip_id, m.intersection_id, m.in_link, m.out_link, m.in_lon, m.in_lat, m.out_lon, m.out_lat,
+  SELECT a.rid, a.trip_id, m.intersection_id, m.in_link, m.out_link, m.in_lon, m.in_lat, m.out_lon, m.out_lat,
          gi.g AS in_gate, go.g AS out_gate, {_FIX.format(f="a.last_fix", p="e")}, {_FIX.format(f="b.first_fix", p="x")}
   FROM ends a JOIN moves m ON a.link_id = m.in_link JOIN ends b ON b.rid = a.rid AND b.link_id = m.out_link
   LEFT JOIN gates gi ON gi.start_link = m.in_link AND gi.dir = -1
@@ -96,7 +96,7 @@ why AS (
                  WHEN (d_out > {hi} OR d_out < {lo}) AND lag_out IS NULL THEN 'bad exit speed' END AS reject_reason
   FROM lags),
 passages AS (
-  SELECT trip_id, intersection_id, in_link, out_link, e_gps AS gps_ts,
+  SELECT rid, trip_id, intersection_id, in_link, out_link, e_gps AS gps_ts,
          CAST(floor((((e_gps % 86400) + 86400) % 86400) / 3600) AS INTEGER) AS hour_of_day,
          CASE WHEN reject_reason IS NULL THEN
            (CASE WHEN d_out > {hi} THEN x_dev - lag_out WHEN d_out < {lo} THEN x_dev + lag_out ELSE x_dev END)
@@ -194,3 +194,10 @@ SELECT 'unstored', {_KEY}, CAST(NULL AS DOUBLE), n FROM observed o ANTI JOIN tur
 """
 
 COST_PREVIEW_SQL = "SELECT * FROM (" + TURN_COST_REFRESH_SQL + f") ORDER BY {_KEY} LIMIT 20"
+
+MOVEMENT_HOUR_SUPPORT_SQL = passage_sql() + """
+SELECT p.intersection_id, p.in_link, p.out_link, p.hour_of_day, count(p.cost_s) AS passages_n,
+       CAST(sum(CASE WHEN p.cost_s IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS rejected_n,
+       count(DISTINCT t.vehicle_id) AS vehicles_n
+FROM passages p JOIN t USING (rid) GROUP BY ALL
+"""
