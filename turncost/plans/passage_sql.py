@@ -201,3 +201,33 @@ SELECT p.intersection_id, p.in_link, p.out_link, p.hour_of_day, count(p.cost_s)
        count(DISTINCT t.vehicle_id) AS vehicles_n
 FROM passages p JOIN t USING (rid) GROUP BY ALL
 """
+
+HOURLY_TURN_COSTS_LOCAL_SQL = passage_sql() + f"""
+SELECT in_link, out_link, CAST(floor(((((gps_ts + 8 * 3600) % 86400) + 86400) % 86400) / 3600) AS INTEGER)
+         AS hour_of_day, avg(cost_s) AS mean_cost_s, count(*) AS passages_n
+FROM {_VALID} GROUP BY ALL
+"""
+
+MOVEMENT_GATES_SQL = passage_sql() + """
+SELECT m.intersection_id, m.in_link, m.out_link, gi.g.lon AS in_gate_lon, gi.g.lat AS in_gate_lat,
+       go.g.lon AS out_gate_lon, go.g.lat AS out_gate_lat
+FROM moves m LEFT JOIN gates gi ON gi.start_link = m.in_link AND gi.dir = -1
+LEFT JOIN gates go ON go.start_link = m.out_link AND go.dir = 1
+"""
+
+PASSAGE_GATE_DETAILS_SQL = passage_sql() + """
+SELECT trip_id, intersection_id, in_link, out_link, d_in AS in_anchor_m, g_in AS in_gate_m, lag_in AS in_lag_s,
+       CASE WHEN in_gate IS NOT NULL AND out_gate IS NOT NULL THEN
+         CASE WHEN d_in > 55 THEN e_dev + lag_in WHEN d_in < 45 THEN e_dev - lag_in ELSE e_dev END END AS entry_time,
+       d_out AS out_anchor_m, g_out AS out_gate_m, lag_out AS out_lag_s,
+       CASE WHEN in_gate IS NOT NULL AND out_gate IS NOT NULL THEN
+         CASE WHEN d_out > 55 THEN x_dev - lag_out WHEN d_out < 45 THEN x_dev + lag_out ELSE x_dev END END AS exit_time
+FROM why
+"""
+
+TRIPS_MENTIONING_HOT_LINKS_SQL = passage_sql() + """,
+hot AS (SELECT in_link, out_link FROM passages GROUP BY ALL ORDER BY count(*) DESC, in_link, out_link LIMIT 1)
+SELECT trips.trip_id, trips.vehicle_id, trips.start_time, trips.roadid, trips.matgps, trips.loaded_at
+FROM trips, hot
+WHERE contains(trips.roadid, CAST(hot.in_link AS VARCHAR)) AND contains(trips.roadid, CAST(hot.out_link AS VARCHAR))
+"""
