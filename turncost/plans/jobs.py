@@ -397,3 +397,17 @@ SELECT a.trip_id, m.intersection_id, m.in_link, m.out_link,""" + _FIX_FIELDS.for
     _FIX_FIELDS.format(f="b.first_fix", p="out") + """
 FROM e a JOIN moves m ON a.link_id = m.in_link JOIN e b ON b.rid = a.rid AND b.link_id = m.out_link
 """
+
+
+def passage_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per movement and reject reason: passages that could not be costed, and their share.
+
+    Shows which gates, fixes or speeds starve a movement of costs. share is the reason's
+    count over all passages of the movement, costed or not.
+    """
+    p = _passages(spark, folder)
+    per = p.groupBy(*MOVE_KEY).agg(F.count(F.lit(1)).alias("_all"))
+    bad = (p.where(F.col("reject_reason").isNotNull()).groupBy(*MOVE_KEY, "reject_reason")
+           .agg(F.count(F.lit(1)).alias("passages_n")))
+    return bad.join(per, MOVE_KEY).select(*MOVE_KEY, "reject_reason", "passages_n",
+                                          (F.col("passages_n") / F.col("_all")).alias("share"))

@@ -231,3 +231,11 @@ SELECT trips.trip_id, trips.vehicle_id, trips.start_time, trips.roadid, trips.ma
 FROM trips, hot
 WHERE contains(trips.roadid, CAST(hot.in_link AS VARCHAR)) AND contains(trips.roadid, CAST(hot.out_link AS VARCHAR))
 """
+
+PASSAGE_REJECT_SUMMARY_SQL = passage_sql() + """,
+per AS (SELECT intersection_id, in_link, out_link, count(*) AS n FROM passages GROUP BY ALL)
+SELECT p.intersection_id, p.in_link, p.out_link, p.reject_reason, count(*) AS passages_n,
+       count(*) / any_value(per.n) AS share
+FROM passages p JOIN per USING (intersection_id, in_link, out_link)
+WHERE p.reject_reason IS NOT NULL GROUP BY ALL
+"""
