@@ -411,3 +411,28 @@ def passage_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("passages_n")))
     return bad.join(per, MOVE_KEY).select(*MOVE_KEY, "reject_reason", "passages_n",
                                           (F.col("passages_n") / F.col("_all")).alias("share"))
+
+
+def gate_coverage(spark: SparkSession, folder: str, gate_m: float = 50.0) -> DataFrame:
+    """Per movement: whether each gate was reached, and the chosen path and its length in links.
+
+    Movements whose gate is not reached (short dead-end stubs, links missing from the
+    network) can never be costed; this report names them and shows how far the walk went.
+    """
+    from turncost.operators.network import offsets_from
+
+    moves = _moves(spark, folder).select(*MOVE_KEY)
+    starts = (moves.select(F.col("in_link").alias("link_id"), F.lit(-float(gate_m)).alias("distance_m"))
+              .unionByName(moves.select(F.col("out_link").alias("link_id"), F.lit(float(gate_m)).alias("distance_m")))
+              .distinct())
+    paths = (offsets_from(_in(spark, folder, "road_links"), starts, keep_distance=True).where("reached")
+             .groupBy("start_link", "distance_m").agg(F.min("path").alias("path")))
+    g_in = paths.where(F.col("distance_m") < 0).select(F.col("start_link").alias("in_link"),
+                                                        F.col("path").alias("in_path"))
+    g_out = paths.where(F.col("distance_m") > 0).select(F.col("start_link").alias("out_link"),
+                                                         F.col("path").alias("out_path"))
+    j = moves.join(g_in, "in_link", "left").join(g_out, "out_link", "left")
+    return j.select(*MOVE_KEY, F.col("in_path").isNotNull().alias("in_reached"), "in_path",
+                    F.size("in_path").cast("int").alias("in_hops"),
+                    F.col("out_path").isNotNull().alias("out_reached"), "out_path",
+                    F.size("out_path").cast("int").alias("out_hops"))

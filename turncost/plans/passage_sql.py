@@ -239,3 +239,12 @@ SELECT p.intersection_id, p.in_link, p.out_link, p.reject_reason, count(*) AS pa
 FROM passages p JOIN per USING (intersection_id, in_link, out_link)
 WHERE p.reject_reason IS NOT NULL GROUP BY ALL
 """
+
+GATE_COVERAGE_SQL = passage_sql() + """,
+best AS (SELECT start_link, dir, min(path) AS path FROM reached GROUP BY ALL)
+SELECT m.intersection_id, m.in_link, m.out_link, bi.path IS NOT NULL AS in_reached, bi.path AS in_path,
+       CAST(len(bi.path) AS INTEGER) AS in_hops, bo.path IS NOT NULL AS out_reached, bo.path AS out_path,
+       CAST(len(bo.path) AS INTEGER) AS out_hops
+FROM moves m LEFT JOIN best bi ON bi.start_link = m.in_link AND bi.dir = -1
+LEFT JOIN best bo ON bo.start_link = m.out_link AND bo.dir = 1
+"""
