@@ -436,3 +436,11 @@ def gate_coverage(spark: SparkSession, folder: str, gate_m: float = 50.0) -> Dat
                     F.size("in_path").cast("int").alias("in_hops"),
                     F.col("out_path").isNotNull().alias("out_reached"), "out_path",
                     F.size("out_path").cast("int").alias("out_hops"))
+
+
+def hourly_costs_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean valid passage cost per link pair, UTC date and UTC hour, before dates are pooled."""
+    from turncost.functions.timeutil import unix_day
+
+    p = _passages(spark, folder).withColumn("day", unix_day(F.col("gps_ts")))
+    return C.hourly_costs(p, ["in_link", "out_link", "day", "hour_of_day"])

@@ -248,3 +248,9 @@ SELECT m.intersection_id, m.in_link, m.out_link, bi.path IS NOT NULL AS in_reach
 FROM moves m LEFT JOIN best bi ON bi.start_link = m.in_link AND bi.dir = -1
 LEFT JOIN best bo ON bo.start_link = m.out_link AND bo.dir = 1
 """
+
+HOURLY_COSTS_BY_DAY_SQL = passage_sql() + f"""
+SELECT in_link, out_link, CAST(make_timestamp(gps_ts * 1000000) AS DATE) AS day, hour_of_day,
+       avg(cost_s) AS mean_cost_s, count(*) AS passages_n
+FROM {_VALID} GROUP BY ALL
+"""
