@@ -50,6 +50,8 @@ def without_repeats(docs: DataFrame, least_chars: int = 40) -> DataFrame:
     and passages shorter than ``least_chars`` are left alone; null texts stay null. Rows
     repeated with one doc_id and text are one document: they lose the same lines.
     """
+    # All joins are sort-merge joins: what they meet grows with the corpus, so a broadcast that
+    # suits a small one says nothing about the next.
     scratch = Scratch(docs.sparkSession, "passages")
     hashed = scratch.save(docs.select("doc_id", F.hash("text").alias("copy"),
                                       windows(F.col("text"), least_chars).alias("windows")), "windows")
@@ -57,15 +59,15 @@ def without_repeats(docs: DataFrame, least_chars: int = 40) -> DataFrame:
         "window IS NOT NULL")
     often = scratch.save(placed.groupBy("window").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("window"),
                          "often")
-    again = scratch.save(placed.join(often, "window", "left_semi"), "again")
+    again = scratch.save(placed.join(often.hint("merge"), "window", "left_semi"), "again")
     scratch.forget(hashed)
     first = scratch.save(again.groupBy("window").agg(
         F.min(F.struct("doc_id", "copy", "place")).alias("first")), "first")
-    later = again.join(first, "window").filter(~F.struct("doc_id", "copy", "place").eqNullSafe(F.col("first")))
+    later = again.join(first.hint("merge"), "window").filter(~F.struct("doc_id", "copy", "place").eqNullSafe(F.col("first")))
     covered = scratch.save(later.groupBy("doc_id", "copy").agg(
         F.array_sort(F.collect_set("place")).alias("starts")), "covered")
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.hash("text").alias("same"))
-    joined = rows.join(covered, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("same") == F.col("copy")), "left")
+    joined = rows.join(covered.hint("merge"), F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("same") == F.col("copy")), "left")
     cut = let(F.struct(lines(F.col("row.text")).alias("found"), F.col("starts").alias("starts")), lambda x: F.struct(
         let(x["found"], lambda found: let(x["starts"], lambda starts: without(found, starts))).alias("text"),
         F.aggregate(F.transform(x["starts"], lambda p, i: F.least(
