@@ -7,8 +7,8 @@ that it doesn't rule out are confirmed on the full sets.
 
 No bucket is expanded into all its pairs. Documents with equal sets count once, and each
 is compared with the smallest and the largest document of its buckets. Where a bucket still
-holds several components after that, the documents outside its largest component are
-compared with the others, so no link between components is missed.
+holds several components after that, their documents are compared if they share one of
+their rarest shingles, as linked sets must, so no link between components is missed.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turncost.llm.components import components
@@ -146,6 +146,35 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, "node long, shingles array<long>")
 
 
+def _across(members: DataFrame, full: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
+    """Pairs (a, b) of the ``members`` (node, component) among which all links between components are.
+
+    Two linked sets have at least s / (1 + s) of the sum of their sizes in common: s of the larger
+    one, 2 s / (1 + s) of the smaller. So if each set's shingles are ordered alike, rare ones
+    first, they share one within the first of each that may be missing, plus one. Shingles
+    found in one component only come before all others and can't be shared, which leaves most
+    near copies that are no links nothing to be compared by.
+    """
+    percent = round(similarity * 100)
+    shingles = scratch.save(members.distinct().join(full, "node").select(
+        "node", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")), "shingles")
+    common = scratch.save(shingles.groupBy("shingle").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"), F.count(F.lit(1)).alias("uses"))
+        .filter("least < most").select("shingle", "uses"), "common")
+    shared = shingles.join(common, "shingle").withColumns({
+        "shared": F.count(F.lit(1)).over(Window.partitionBy("node")),
+        "rank": F.row_number().over(Window.partitionBy("node").orderBy("uses", "shingle"))})
+    first = scratch.save(shared.filter(f"(shared - rank + 1) * 100 >= n * {percent}").drop("uses"), "first")
+    scratch.forget(shingles)
+    smaller = first.filter(f"(shared - rank + 1) * {100 + percent} >= 2 * n * {percent}")
+    larger = first.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "n", "shared", "rank")))
+    # What two sets can still have in common from their first common shingle on bounds it all.
+    return smaller.join(larger, "shingle").filter(
+        f"(n < n_b OR n = n_b AND node < node_b) AND component <> component_b AND n * 100 >= n_b * {percent} AND "
+        f"(least(shared - rank, shared_b - rank_b) + 1) * {100 + percent} >= (n + n_b) * {percent}").select(
+            F.greatest("node", "node_b").alias("a"), F.least("node", "node_b").alias("b"))
+
+
 def near_copies(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
     """doc_id, n_shingles, component_id and kept of every document.
 
@@ -184,20 +213,14 @@ def near_copies(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> Dat
     ends = members.select(F.col("node").alias("a"), F.explode(F.array("low", "high")).alias("b"))
     first = confirmed(ends.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     found = components(first, scratch)
-    # Buckets that still hold several components: all outside the largest meet the rest.
+    # Buckets that still hold several components may hide links between them.
     labelled = scratch.save(members.join(found, "node", "left").select(
         "bucket", "node", F.coalesce("component", "node").alias("component")), "labelled")
-    counts = labelled.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-    mixed = scratch.save(counts.groupBy("bucket").agg(
-        F.max(F.struct("n", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("parts"))
-        .filter("parts > 1").drop("parts"), "mixed")
-    open_rows = scratch.save(labelled.join(mixed, "bucket"), "open")
-    outside = open_rows.filter("component <> main").select(
-        "bucket", F.col("node").alias("a"), F.col("component").alias("from"))
-    rest = open_rows.select("bucket", F.col("node").alias("b"), F.col("component").alias("to"), "main")
-    across = outside.join(rest, "bucket").filter((F.col("from") != F.col("to")) & (
-        (F.col("to") == F.col("main")) | (F.col("a") > F.col("b")))).select("a", "b")
-    second = confirmed(across)
+    mixed = scratch.save(labelled.groupBy("bucket").agg(
+        F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most").select("bucket"),
+        "mixed")
+    unsettled = labelled.join(mixed, "bucket", "left_semi").select("node", "component")
+    second = confirmed(_across(unsettled, full, similarity, scratch))
     labels = scratch.save(components(first.unionAll(second), scratch), "labels") if not second.isEmpty() else found
     groups = leads.join(labels, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component"))
