@@ -68,16 +68,27 @@ class Coder:
             known[text] = ids
         return ids
 
-    def _piece(self, piece: str) -> tuple[int, ...]:
+    def _merged(self, piece: str) -> tuple[int, ...]:
         written = piece.encode("utf-8").decode("latin-1").translate(self._chars)
-        return self._keep(self._pieces, piece, tuple(t.id for t in self._model.tokenize(written)))
+        return tuple(t.id for t in self._model.tokenize(written))
+
+    def _piece(self, piece: str) -> tuple[int, ...]:
+        return self._keep(self._pieces, piece, self._merged(piece))
 
     def _cut(self, text: str) -> list[int]:
         known, piece = self._pieces.get, self._piece
         return list(chain.from_iterable([known(p) or piece(p) for p in self._split(text)]))
 
     def _word(self, word: str) -> tuple[int, ...]:
-        return self._keep(self._words, word, tuple(self._cut(" " + word)))
+        """Ids of a space and a word. Letters are one piece, and so is a last mark after them."""
+        if word.isalpha():
+            return self._keep(self._words, word, self._merged(" " + word))
+        stem, mark = word[:-1], word[-1:]
+        if stem.isalpha() and mark in ".,;:!?":
+            ids = (self._words.get(stem) or self._word(stem)) + (self._pieces.get(mark) or self._piece(mark))
+        else:
+            ids = tuple(self._cut(" " + word))
+        return self._keep(self._words, word, ids)
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text. A single space between words always begins a piece, so words stand alone."""
@@ -113,6 +124,39 @@ def read_ranks(spark: SparkSession, path: str) -> bytes:
     return bytes(spark.read.format("binaryFile").load(path).select("content").head()[0])
 
 
+# Tasks reach what follows by name, so a worker keeps its coder from one task to the next.
+
+
+def coder_of(ranks: bytes) -> Coder:
+    """The worker's coder for a vocabulary."""
+    key = hash(ranks)
+    if key not in _coders:
+        _coders.clear()
+        _coders[key] = Coder(ranks)
+    return _coders[key]
+
+
+def encoded(texts: pa.Array, ranks: bytes) -> pa.Array:
+    """Token ids of each text."""
+    encode = coder_of(ranks).encode
+    ids = [np.array(encode(t.as_py() or ""), dtype=np.int32) for t in texts]
+    ends = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.zeros(0, np.int32)])))
+
+
+def decoded(rows: pa.Array, ranks: bytes) -> pa.Array:
+    """The bytes of each row of token ids."""
+    decode = coder_of(ranks).decode
+    return pa.array([decode(r.values.to_pylist() if r.is_valid else []) for r in rows], pa.binary())
+
+
+def placed(rows: pa.Array, ranks: bytes) -> pa.Array:
+    """Character offsets of each row of token ids."""
+    offsets = coder_of(ranks).offsets
+    return pa.array([[{"start": a, "end": b} for a, b in offsets(r.as_py() or [])] for r in rows],
+                    pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
+
+
 class ByteBpe:
     """Column functions for one vocabulary; its file's bytes travel with the tasks as a broadcast."""
 
@@ -120,50 +164,32 @@ class ByteBpe:
         find_package_on_workers(spark)
         self._ranks = spark.sparkContext.broadcast(read_ranks(spark, path))
 
-    def _coder(self):
-        ranks = self._ranks
-
-        def coder() -> Coder:
-            key = hash(ranks.value)
-            if key not in _coders:
-                _coders.clear()
-                _coders[key] = Coder(ranks.value)
-            return _coders[key]
-
-        return coder
-
     def encode(self, text: Column) -> Column:
         """Token ids of a text; none for null and empty texts."""
-        coder = self._coder()
+        ranks = self._ranks
 
         @F.arrow_udf("array<int>")
-        def encoded(texts: pa.Array) -> pa.Array:
-            encode = coder().encode
-            ids = [np.array(encode(t.as_py() or ""), dtype=np.int32) for t in texts]
-            ends = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
-            return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.zeros(0, np.int32)])))
+        def encode(texts: pa.Array) -> pa.Array:
+            return encoded(texts, ranks.value)
 
-        return encoded(text)
+        return encode(text)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that token ids stand for; none for null."""
-        coder = self._coder()
+        ranks = self._ranks
 
         @F.arrow_udf("binary")
-        def decoded(rows: pa.Array) -> pa.Array:
-            decode = coder().decode
-            return pa.array([decode(r.as_py() or []) for r in rows], pa.binary())
+        def decode(rows: pa.Array) -> pa.Array:
+            return decoded(rows, ranks.value)
 
-        return decoded(ids)
+        return decode(ids)
 
     def offsets(self, ids: Column) -> Column:
         """Character offsets of each token in the text that was encoded."""
-        coder = self._coder()
+        ranks = self._ranks
 
         @F.arrow_udf("array<struct<start: int, end: int>>")
-        def placed(rows: pa.Array) -> pa.Array:
-            offsets = coder().offsets
-            return pa.array([[{"start": a, "end": b} for a, b in offsets(r.as_py() or [])] for r in rows],
-                            pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
+        def offsets(rows: pa.Array) -> pa.Array:
+            return placed(rows, ranks.value)
 
-        return placed(ids)
+        return offsets(ids)
