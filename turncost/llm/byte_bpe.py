@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import re
 from itertools import chain
 
@@ -139,7 +140,13 @@ def coder_of(ranks: bytes) -> Coder:
 def encoded(texts: pa.Array, ranks: bytes) -> pa.Array:
     """Token ids of each text."""
     encode = coder_of(ranks).encode
-    ids = [np.array(encode(t.as_py() or ""), dtype=np.int32) for t in texts]
+    collects = gc.isenabled()
+    gc.disable()  # Nothing here refers to itself, and the known words are costly to go through.
+    try:
+        ids = [np.array(encode(t.as_py() or ""), dtype=np.int32) for t in texts]
+    finally:
+        if collects:
+            gc.enable()
     ends = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.zeros(0, np.int32)])))
 
@@ -147,7 +154,7 @@ def encoded(texts: pa.Array, ranks: bytes) -> pa.Array:
 def decoded(rows: pa.Array, ranks: bytes) -> pa.Array:
     """The bytes of each row of token ids."""
     decode = coder_of(ranks).decode
-    return pa.array([decode(r.values.to_pylist() if r.is_valid else []) for r in rows], pa.binary())
+    return pa.array([decode(r.values.to_numpy().tolist() if r.is_valid else []) for r in rows], pa.binary())
 
 
 def placed(rows: pa.Array, ranks: bytes) -> pa.Array:
