@@ -104,11 +104,11 @@ class Coder:
 
     def offsets(self, ids: list[int]) -> list[tuple[int, int]]:
         """Each token's characters, end exclusive; parts of one character all point to it."""
-        ends = np.cumsum([len(self.tokens[i]) for i in ids], dtype=np.int64)
-        begins = np.concatenate([[0], ends[:-1]]).astype(np.int64)
+        lengths = np.array([len(self.tokens[i]) for i in ids], dtype=np.int64)
+        ends = np.cumsum(lengths)
         data = np.frombuffer(self.decode(ids), dtype=np.uint8)
         character = np.cumsum((data & 0xC0) != 0x80) - 1
-        return [(int(character[b]), int(character[e - 1]) + 1) for b, e in zip(begins, ends, strict=True)]
+        return [(int(character[b]), int(character[e - 1]) + 1) for b, e in zip(ends - lengths, ends, strict=True)]
 
 
 def text_of(parts: list[bytes]) -> list[str]:

@@ -55,7 +55,7 @@ def copies(docs: DataFrame, loads: int = 2) -> DataFrame:
     index = DigestIndex(spark, scratch.path("index"))
     least, most = found.agg(F.min("doc_id"), F.max("doc_id")).head()
     edges = [] if least is None else [most - (most - least + 1) * k // loads for k in range(loads)]
-    for top, bottom in zip(edges, [*edges[1:], None], strict=True):
+    for top, bottom in zip(edges, [*edges[1:], None], strict=False):
         index.add(found.filter((F.col("doc_id") <= top) & (F.lit(True) if bottom is None else F.col("doc_id") > bottom)))
     index.add(found.filter("doc_id IS NULL"))
     sizes = found.groupBy("digest").agg(F.count(F.lit(1)).alias("group_size"))
