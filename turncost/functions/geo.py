@@ -42,11 +42,13 @@ def point_distance_m(a: Column, b: Column, digits: int | None = 4) -> Column:
 
 
 def segment_lengths(shape: Column) -> Column:
-    """array<double> of unrounded segment lengths of a struct<lon, lat> array."""
-    return F.transform(
-        F.sequence(F.lit(1), F.size(shape) - 1),
-        lambda i: point_distance_m(shape[i - 1], shape[i], None),
-    )
+    """array<double> of unrounded segment lengths of a struct<lon, lat> array; empty below two vertices."""
+    return F.transform(segment_numbers(shape), lambda i: point_distance_m(shape[i - 1], shape[i], None))
+
+
+def segment_numbers(shape: Column) -> Column:
+    """1 to the number of segments of a vertex array; ``sequence`` alone would count down from 1 to 0."""
+    return F.when(F.size(shape) > 1, F.sequence(F.lit(1), F.size(shape) - 1)).otherwise(F.array().cast("array<int>"))
 
 
 def running_sum(values: Column) -> Column:

@@ -66,10 +66,9 @@ def with_gate_details(matches: DataFrame, gate_m: float = 50.0, tolerance_m: flo
     df = df.select("*", reason.alias("reject_reason"))
     entry_t = _gate_time(e["dev_ts"], F.col("in_anchor_m"), F.col("in_lag_s"), gate_m, tolerance_m, True)
     exit_t = _gate_time(x["dev_ts"], F.col("out_anchor_m"), F.col("out_lag_s"), gate_m, tolerance_m, False)
-    ok_gate = ig.isNotNull() & og.isNotNull()
     return df.select("*",
-                     F.when(ok_gate, entry_t).alias("entry_time"),
-                     F.when(ok_gate, exit_t).alias("exit_time"))
+                     F.when(ig.isNotNull(), entry_t).alias("entry_time"),
+                     F.when(og.isNotNull(), exit_t).alias("exit_time"))
 
 
 def passage_costs(details: DataFrame, tz: str = "UTC", extra: list[str] | None = None) -> DataFrame:

@@ -217,10 +217,10 @@ LEFT JOIN gates go ON go.start_link = m.out_link AND go.dir = 1
 
 PASSAGE_GATE_DETAILS_SQL = passage_sql() + """
 SELECT trip_id, intersection_id, in_link, out_link, d_in AS in_anchor_m, g_in AS in_gate_m, lag_in AS in_lag_s,
-       CASE WHEN in_gate IS NOT NULL AND out_gate IS NOT NULL THEN
+       CASE WHEN in_gate IS NOT NULL THEN
          CASE WHEN d_in > 55 THEN e_dev + lag_in WHEN d_in < 45 THEN e_dev - lag_in ELSE e_dev END END AS entry_time,
        d_out AS out_anchor_m, g_out AS out_gate_m, lag_out AS out_lag_s,
-       CASE WHEN in_gate IS NOT NULL AND out_gate IS NOT NULL THEN
+       CASE WHEN out_gate IS NOT NULL THEN
          CASE WHEN d_out > 55 THEN x_dev - lag_out WHEN d_out < 45 THEN x_dev + lag_out ELSE x_dev END END AS exit_time
 FROM why
 """
