@@ -6,6 +6,7 @@ import io
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from turncost.llm import (byte_bpe, components, curve_shards, digest_index, iden
                           quality, repeated_passages, url_filter, warc)
 from turncost.llm.storage import Scratch
 
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, size string"
 PROSE = ("The river runs past the old mill and into the valley. Nobody had seen the water so high before that spring. "
          "They moved the boats to the upper field and waited. By noon the bridge was gone. ")
@@ -91,7 +93,7 @@ def test_tokens_equal_the_reference_library_and_decode(spark, docs, none):
     with open(path, "rb") as file:
         raw = file.read()
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, raw.splitlines())}
-    known = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    known = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     coder = byte_bpe.ByteBpe(spark, path)
     coded = docs.select("doc_id", coder.encode(F.col("text")).alias("ids"))
     for row in coded.select("*", coder.decode(F.col("ids")).alias("bytes")).collect():
@@ -100,11 +102,12 @@ def test_tokens_equal_the_reference_library_and_decode(spark, docs, none):
     assert none.select(coder.encode(F.col("text"))).count() == 0
     own, draw = byte_bpe.Coder(raw), random.Random(5)
     parts = ["a", " ", "the", " the", "-", "\n", "\t", "é", "漢", "😀", "'s", "1", " ", "."]
-    for _ in range(3000):
-        text = "".join(draw.choices(draw.sample(parts, 4), k=draw.randrange(40)))
-        ids = own.encode(text)
-        assert ids == known.encode_ordinary(text)
-        assert all(text[a:b] for a, b in own.offsets(ids))
+    texts = [None, *("".join(draw.choices(draw.sample(parts, 4), k=draw.randrange(40))) for _ in range(3000))]
+    ids = own.encode(pa.array(texts))
+    assert ids.to_pylist() == [known.encode_ordinary(text or "") for text in texts]
+    for text, row, places in zip(texts, ids.to_pylist(), own.offsets(ids).to_pylist(), strict=True):
+        assert len(row) == len(places) and all(text[p["start"]:p["end"]] for p in places)
+        assert not row or (places[0]["start"], places[-1]["end"]) == (0, len(text))
     split = "漢😀".encode()
     assert "".join(byte_bpe.text_of([split[:2], split[2:5], split[5:]])) == "漢😀"
 
