@@ -2,7 +2,7 @@ import json
 
 from turncost import schemas
 from turncost.operators.crossings import movements, parse_crossings
-from turncost.operators.tracks import match_movements, track_fixes, trips_mentioning
+from turncost.operators.tracks import decode_tracks, match_movements, track_fixes, trips_mentioning
 
 
 def _parse(spark, lines):
@@ -23,19 +23,27 @@ def test_reject_reasons(spark):
 
 
 def test_movement_anchors_inner_link_and_repeats(spark):
-    line = "7->1->34097606:123.0,60;124.0,61;125.30,62 55:1,1;2,2 34097604:123.0,60;124.0,61;125.30,62"
+    line = "7->1->812:10.5,47.1;10.6,47.2 55:1,1;2,2 930:10.7,47.3;10.8,47.5;10.9,47.4"
     m = movements(parse_crossings(spark.createDataFrame([(line,), (line,)], schemas.CROSSING_LINES))).collect()
     assert len(m) == 1
     r = m[0]
-    assert (r.in_link, r.out_link) == (34097606, 34097604)
-    assert (r.in_lon, r.in_lat) == (125.3, 62.0)
-    assert (r.out_lon, r.out_lat) == (123.0, 60.0)
+    assert (r.in_link, r.out_link) == (812, 930)
+    assert (r.in_lon, r.in_lat) == (10.6, 47.2)
+    assert (r.out_lon, r.out_lat) == (10.7, 47.3)
 
 
 def _trips(spark, docs):
     return spark.createDataFrame([(i, "V", None, "x", d, None) for i, d in enumerate(docs)], schemas.TRIPS)
 
 
+def test_text_after_the_track_makes_it_invalid(spark):
+    # Made-up damaged documents.
+    good = '{"1":{"lonlat":[{"lon":1,"lat":1}]}}'
+    docs = [good, f" {good}\n", good + " xyz", good + good, "5", "", None]
+    rows = decode_tracks(_trips(spark, docs)).orderBy("trip_id").collect()
+    assert [r["track"] is not None for r in rows] == [True, True, False, False, False, False, False]
+
+
 def test_decode_variants(spark):
     # Made-up track documents exercising the tolerated encodings.
     inner = json.dumps({"lonlat": [{"lon": -1.5, "lat": 2, "DEVtimestamp": 5, "GPStimestamp": 6, "speed": 7}]})

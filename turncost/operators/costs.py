@@ -48,8 +48,9 @@ def blend_costs(history: DataFrame, hourly: DataFrame, insert_new: bool = False,
     if insert_new:
         if moves is None:
             raise ValueError("insert_new needs the current movements")
+        # Passages without a GPS time have no hour, so no key to store them under.
         observed = (moves.select("intersection_id", "in_link", "out_link").distinct()
-                    .join(m, ["in_link", "out_link"]))
+                    .join(m.where(F.col("hour_of_day").isNotNull()), ["in_link", "out_link"]))
         added = (observed.join(h, COST_KEY, "left_anti")
                  .select(*COST_KEY, F.col("_m").alias("cost_s")))
         out = out.unionByName(added)

@@ -35,7 +35,9 @@ def track_expr(matgps: Column) -> Column:
     document is parsed once; repeated keys are dropped by one left fold that carries the
     ids seen so far, so no part of the parse is evaluated twice.
     """
-    entries = F.map_entries(F.from_json(matgps, "map<string,string>"))
+    # Inside another object, text after the document makes the whole invalid.
+    inside = F.concat(F.lit('{"track":'), matgps, F.lit("}"))
+    entries = F.map_entries(F.from_json(inside, "track map<string,string>")["track"])
     keyed = F.transform(entries, lambda e: F.struct(F.trim(e["key"]).try_cast("bigint").alias("link_id"),
                                                     e["value"].alias("value")))
     empty = F.struct(F.array().cast("array<bigint>").alias("seen"),
