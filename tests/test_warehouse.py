@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from turncost import schemas
-from turncost.plans.archive_jobs import delete_where, drop_column_group, load_archive
+from turncost.plans.archive_jobs import delete_where, drop_column_group, load_archive, read_road_lookup
 from turncost.plans.refresh import load_costs
 from turncost.session import work_dir
 from turncost.sources.warehouse import KeyViolation, Warehouse
@@ -85,3 +85,17 @@ def test_drop_is_quiet_for_absent_tables(spark):
     load_costs(wh, _costs(spark, [(1, 2, 3, 4, 10.0)]))
     wh.drop("turn_costs")
     assert not wh.exists("turn_costs") and "turn_costs" not in wh.catalog_tables()
+
+
+def test_road_lookup_follows_the_archive(spark, sf0001):
+    wh = _wh(spark)
+    archive = spark.read.parquet(f"{sf0001}/travel_archive.parquet")
+    load_archive(wh, archive)
+    before = read_road_lookup(wh).count()
+    built = wh.current("road_lookup")["version"]
+    read_road_lookup(wh)
+    assert wh.current("road_lookup")["version"] == built
+    hour = archive.where("track.road_id <> ''").head().day_hour
+    delete_where(wh, "travel_archive", F.col("day_hour") == hour)
+    assert 0 < read_road_lookup(wh).count() < before
+    assert wh.current("road_lookup")["version"] > built

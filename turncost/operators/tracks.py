@@ -106,7 +106,7 @@ def trip_ends(trips: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def match_ends(ends: DataFrame, moves: DataFrame, keep: list[str] | None = None,
-               broadcast_moves: bool = True) -> DataFrame:
+               broadcast_moves: bool = False) -> DataFrame:
     """``match_movements`` over the output of ``trip_ends``."""
     keep = keep if keep is not None else ["trip_id"]
     # explode_outer plus a filter on the generated column: a filter on ``ends`` itself
@@ -125,7 +125,7 @@ def match_ends(ends: DataFrame, moves: DataFrame, keep: list[str] | None = None,
 
 
 def match_movements(trips: DataFrame, moves: DataFrame, keep: list[str] | None = None,
-                    broadcast_moves: bool = True) -> DataFrame:
+                    broadcast_moves: bool = False) -> DataFrame:
     """Pair each movement with every trips row having both its links as track keys.
 
     Each trip is reduced to one (link, first fix, last fix) entry per key, exploded once

@@ -97,11 +97,20 @@ def road_lookup_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_road_lookup(wh: Warehouse, archive: str = "travel_archive", name: str = "road_lookup") -> DataFrame:
-    """(Re)build the covering copy from the current archive version."""
-    wh.publish(name, A.road_lookup(wh.read(archive)), partition_by=[])
+    """(Re)build the covering copy from the current archive version, which the copy records."""
+    source = wh.current(archive)
+    wh.publish(name, A.road_lookup(wh.read(archive, source)), partition_by=[], base_version=source and source["version"])
     return wh.read(name)
 
 
+def read_road_lookup(wh: Warehouse, archive: str = "travel_archive", name: str = "road_lookup") -> DataFrame:
+    """The covering copy, rebuilt first if it is absent or the archive has changed since."""
+    copy, source = wh.current(name), wh.current(archive)
+    if copy is None or source is None or copy["base_version"] != source["version"]:
+        return build_road_lookup(wh, archive, name)
+    return wh.read(name, copy)
+
+
 def busiest_day_hour(spark: SparkSession, folder: str) -> str:
     return _archive(spark, folder).groupBy("day_hour").count().orderBy(F.desc("count"), "day_hour").first()[0]
 

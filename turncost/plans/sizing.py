@@ -1,8 +1,8 @@
 """Size-checked broadcast decisions.
 
-A side is broadcast only after its row count has been measured and found under a
-limit; above the limit the join stays a shuffle join (with AQE skew handling).
-Counting a network-sized frame is cheap next to the trip scan it spares.
+A side is broadcast only after its bytes have been measured and found under a limit;
+above the limit the join stays a shuffle join (with AQE skew handling). Measuring a
+network-sized frame is cheap next to the trip scan it spares.
 """
 
 from __future__ import annotations
@@ -10,15 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows under which a dimension frame (movements, links, gates) is broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Bytes under which a dimension frame (movements, links, gates) is broadcast.
+BROADCAST_BYTE_LIMIT = 256 << 20
 
 
-def fits_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``limit`` rows (reads at most limit + 1 rows)."""
-    return df.limit(limit + 1).count() <= limit
+def measured_bytes(df: DataFrame) -> int:
+    """The rows' size as JSON text, nested values included: about what they take in memory or more."""
+    row = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    return df.select(F.sum(F.octet_length(row))).head()[0] or 0
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def fits_broadcast(df: DataFrame, limit: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """True when ``df`` takes at most ``limit`` bytes."""
+    return measured_bytes(df) <= limit
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
     """``broadcast(df)`` when its measured size allows it, else ``df`` unchanged."""
     return F.broadcast(df) if fits_broadcast(df, limit) else df

@@ -72,8 +72,7 @@ class Warehouse:
                 rows = []
             recs = [r.asDict() for r in rows]
             order = {"started": 0, "committed": 1, "dropped": 2}
-            self._logs[name] = sorted(recs, key=lambda r: (r["ts_ms"] or 0, r["version"] or 0,
-                                                           order.get(r["status"], 3)))
+            self._logs[name] = sorted(recs, key=lambda r: (r["version"] or 0, order[r["status"]]))
         return list(self._logs[name])
 
     def reload(self, name: str | None = None) -> None:
@@ -158,7 +157,11 @@ class Warehouse:
                 base_version: int | None = None, compression: str | None = None,
                 sort_within: list[str] | None = None, repartition_by: list | None = None,
                 range_by: list | None = None) -> dict:
-        """Write ``df`` as the next version of ``name`` and commit it."""
+        """Write ``df`` as the next version of ``name`` and commit it.
+
+        Without an order of its own, a partitioned table's rows are brought together by
+        partition first, so that few tasks write to each; large partitions are split.
+        """
         rec = self.begin_version(name, df.schema, partition_by, run_id, base_version, compression)
         out = df
         if repartition_by:
@@ -167,6 +170,8 @@ class Warehouse:
             out = out.repartitionByRange(*range_by)
         if sort_within:
             out = out.sortWithinPartitions(*sort_within)
+        if rec["partition_by"] and not (repartition_by or range_by or sort_within):
+            out = out.hint("rebalance", *rec["partition_by"])
         w = out.write.mode("errorifexists").option("compression", rec["compression"])
         if rec["partition_by"]:
             w = w.partitionBy(*rec["partition_by"])
@@ -193,8 +198,9 @@ class Warehouse:
 
         Data folders stay: they may still serve a retry or an audit.
         """
-        if self.current(name) is not None:
-            self._append_log(name, status="dropped", run_id=None)
+        cur = self.current(name)
+        if cur is not None:
+            self._append_log(name, status="dropped", run_id=None, version=cur["version"])
         if self.database:
             self.spark.sql(f"DROP TABLE IF EXISTS `{self.database}`.`{name}`")
 
@@ -239,6 +245,9 @@ class Warehouse:
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in cols)
         parts = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in part)})" if part else ""
         q = self.qualified(name)
+        if not part and self.spark.catalog.tableExists(q) and self.spark.table(q).schema.simpleString() == schema.simpleString():
+            self.spark.sql(f"ALTER TABLE {q} SET LOCATION '{rec['path']}'")  # Readers by name always find the table.
+            return
         self.spark.sql(f"DROP TABLE IF EXISTS {q}")
         self.spark.sql(f"CREATE TABLE {q} ({ddl}) USING parquet{parts} LOCATION '{rec['path']}'")
         if part:
