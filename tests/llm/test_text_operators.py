@@ -69,6 +69,18 @@ def test_words_used_only_beside_an_identifier_are_masked_with_it(spark):
     assert all(texts[i] == t for i, t in apart)
 
 
+def test_words_far_from_identifiers_used_once_are_masked_everywhere(spark):
+    # Made-up addresses, each in one document, and a made-up name that goes with them.
+    far = "and so on " * 20
+    rows = [(i, f"Quillon wrote {far}{i} from a{i}@made-up.example") for i in range(30)]
+    rows += [(99, "Nobody asked QUILLON and so on")] + [(100 + i, f"Nobody wrote {far}{i} from here") for i in range(200)]
+    texts = {r["doc_id"]: r["text"] for r in identifiers.sanitised(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert texts[7] == f"<term> wrote {far}7 from <email>"
+    assert texts[99] == "Nobody asked <term> and so on"
+    assert all(texts[i] == t for i, t in rows if i >= 100)
+
+
 def test_mix_meets_targets_exactly(docs, none):
     rows = mixing.mix(docs).collect()
     sizes, taken = {}, {}

@@ -1,9 +1,10 @@
-"""Personal identifiers, and the words around them that give them away.
+"""Personal identifiers, and the words that give them away.
 
 Identifiers are found by patterns. How strongly a word reveals one is estimated from the
-whole corpus: the pointwise mutual information of word and identifier, as a share of the
-identifier's own information content. Words beyond the disclosure threshold are masked
-along with the identifier.
+documents of the whole corpus that have both: the pointwise mutual information of word and
+identifier, as a share of the identifier's own information content. As most identifiers are
+too rare for an estimate of their own, each kind of identifier also has one. Words beyond
+the disclosure threshold are masked wherever they stand.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _PART = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})"
 IP_PARTS = rf"^{_PART}(?:\.{_PART}){{3}}$"
 
-CONTEXT_CHARS = 80
 TERM = r"\p{L}{3,}+"
 
 
@@ -51,8 +51,8 @@ KINDS = (
 )
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """All matches of a pattern as (start, end, value), in code points, end exclusive.
+def matches(text: Column, pattern: str, wanted=lambda value: F.lit(True)) -> Column:
+    """The wanted matches of a pattern as (start, end, value), in code points, end exclusive.
 
     What lies between the matches comes from splitting at the same pattern; adding up the
     lengths gives the places.
@@ -64,9 +64,10 @@ def matches(text: Column, pattern: str) -> Column:
         start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
         return F.aggregate(F.filter(step, lambda x: x["value"].isNotNull()), start, lambda acc, x: F.struct(
             (acc["at"] + x["gap"] + F.length(x["value"])).alias("at"),
-            F.array_append(acc["spans"], F.struct(
+            F.when(wanted(x["value"]), F.array_append(acc["spans"], F.struct(
                 (acc["at"] + x["gap"]).alias("start"),
-                (acc["at"] + x["gap"] + F.length(x["value"])).alias("end"), x["value"].alias("value"))).alias("spans")),
+                (acc["at"] + x["gap"] + F.length(x["value"])).alias("end"), x["value"].alias("value")))
+            ).otherwise(acc["spans"]).alias("spans")),
             lambda acc: acc["spans"])
 
     return let(F.struct(F.split(text, pattern, -1).alias("gaps"),
@@ -86,22 +87,15 @@ def identifiers(text: Column) -> Column:
     return F.concat(*(of(*kind) for kind in KINDS))
 
 
-def _contexts(text: Column, spans: Column) -> Column:
-    """Words near each identifier, up to the next one: (entity, value, start, end), places in code points."""
-    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"), s["value"].alias("value"))))
+def _terms(text: Column) -> Column:
+    """The different words of a text that may reveal an identifier, in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), F.lower))
 
-    def near(all_spans: Column) -> Column:
-        def sides(s: Column, i: Column) -> Column:
-            before = F.greatest(s["start"] - CONTEXT_CHARS, F.coalesce(F.get(all_spans, i - 1)["end"], F.lit(0)))
-            after = F.least(s["end"] + CONTEXT_CHARS, F.coalesce(F.get(all_spans, i + 1)["start"], F.length(text)))
-            entity = F.concat(s["kind"], F.lit(":"), F.lower(s["value"]))
-            return F.array(F.struct(entity.alias("entity"), before.alias("from"), s["start"].alias("to")),
-                           F.struct(entity.alias("entity"), s["end"].alias("from"), after.alias("to")))
 
-        return F.filter(F.flatten(F.transform(all_spans, sides)), lambda w: w["to"] > w["from"])
-
-    return let(ordered, near)
+def _entities(spans: Column) -> Column:
+    """What the words of a text may reveal: its identifiers as kind:value, and their kinds."""
+    values = F.transform(spans, lambda s: F.concat(s["kind"], F.lit(":"), F.lower(s["value"])))
+    return F.array_distinct(F.concat(values, F.transform(spans, lambda s: s["kind"])))
 
 
 def masked(text: Column, spans: Column) -> Column:
@@ -120,14 +114,44 @@ def masked(text: Column, spans: Column) -> Column:
         s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))), joined)
 
 
-def disclosures(docs: DataFrame, disclosure: float = 0.95, least_contexts: int = 3) -> DataFrame:
+def _revealing(rows: DataFrame, found: DataFrame, scratch: Scratch, disclosure: float, least_texts: int,
+               chance: float) -> DataFrame:
+    """The words (term) that reveal an identifier or a kind of identifier."""
+    corpus = float(found.count() or 1)
+    # What p(entity | word) must reach, by the number of documents that have the entity.
+    needed = lambda held: F.pow(held / F.lit(corpus), F.lit(1 - disclosure))
+    uses = rows.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("uses"))
+    beside = scratch.save(found.filter("text IS NOT NULL").groupBy("copy").agg(
+        F.count(F.lit(1)).alias("n"), F.first("base").alias("base"), F.first("text").alias("text")).select(
+            "copy", "n", _entities(F.col("base")).alias("entities"), _terms(F.col("text")).alias("terms")), "beside")
+    terms = beside.select("copy", "n", F.explode("terms").alias("term"))
+    # No entity is rarer than least_texts, so words below what that one needs can't reveal any.
+    likely = scratch.save(
+        terms.groupBy("term").agg(F.sum("n").alias("near"), F.count(F.lit(1)).alias("texts"))
+        .filter(F.col("texts") >= least_texts).join(uses, "term")
+        .filter(F.col("near") >= F.col("uses") * needed(F.lit(least_texts))).select("term", "uses"), "likely")
+    entities = beside.select("copy", "n", F.explode("entities").alias("entity"))
+    held = scratch.save(entities.groupBy("entity").agg(F.sum("n").alias("held"), F.count(F.lit(1)).alias("texts")).filter(
+        (F.col("texts") >= least_texts) & (F.col("held") < corpus)).select("entity", "held"), "held")
+    pairs = terms.join(likely, "term").join(entities.drop("n").join(held, "entity"), "copy").filter(
+        F.col("held") >= F.col("uses") * needed(F.col("held"))).groupBy("entity", "term", "held", "uses").agg(
+            F.sum("n").alias("together"), F.count(F.lit(1)).alias("texts"))
+    by_chance = ~F.contains("entity", F.lit(":")) & (F.pow(F.col("held") / F.lit(corpus), F.col("texts")) > chance)
+    return scratch.save(pairs.filter(
+        (F.col("texts") >= least_texts) & (F.col("together") >= F.col("uses") * needed(F.col("held"))) & ~by_chance)
+        .select("term").distinct(), "revealing")
+
+
+def disclosures(docs: DataFrame, disclosure: float = 0.95, least_texts: int = 3, chance: float = 0.01) -> DataFrame:
     """doc_id, copy (a hash of the text) and the arrays ``base`` and ``terms`` of every document.
 
-    ``base`` has the identifiers, ``terms`` the words that reveal them, each as (kind, start,
-    end, value). A word reveals an identifier if log p(identifier | word) - log p(identifier)
-    reaches ``disclosure`` of -log p(identifier), that is, if nearly all its uses in the corpus
-    stand beside that identifier, and if they do so in at least ``least_contexts`` different
-    surroundings. It is reported where it stands within 80 characters of the identifier.
+    ``base`` has the identifiers, ``terms`` the words that reveal some identifier, each as (kind,
+    start, end, value). A word reveals an identifier if log p(identifier | word) - log p(identifier)
+    reaches ``disclosure`` of -log p(identifier), that is, if nearly all documents that use the
+    word have that identifier, and if at least ``least_texts`` different texts have both. The same
+    holds for a kind of identifier, unless so many documents have the kind that a word would be
+    found only in them with a probability above ``chance``. A revealing word is reported wherever
+    it stands outside an identifier, also in documents that have none.
     Null texts count as empty. Rows repeated with one doc_id and text get the same result.
     """
     scratch = Scratch(docs.sparkSession, "identifiers")
@@ -135,36 +159,24 @@ def disclosures(docs: DataFrame, disclosure: float = 0.95, least_contexts: int =
     found = scratch.save(rows.select("doc_id", F.xxhash64("text").alias("copy"), let(
         identifiers(F.col("text")), lambda b: F.struct(b.alias("base"), F.when(F.size(b) > 0, F.col("text")).alias("text"))
     ).alias("f")).select("doc_id", "copy", "f.*"), "found")
-    beside = found.filter("text IS NOT NULL").dropDuplicates(["doc_id", "copy"]).select(
-        "doc_id", "copy", "text", F.explode(_contexts(F.col("text"), F.col("base"))).alias("w")).select(
-        "doc_id", "copy", "w.entity", F.col("w.from").alias("from"),
-        F.substring("text", F.col("w.from") + 1, F.col("w.to") - F.col("w.from")).alias("window"))
-    terms = scratch.save(beside.select(
-        "doc_id", "copy", "entity", "from", F.xxhash64("window").alias("surroundings"),
-        F.explode(matches(F.col("window"), TERM)).alias("m")).select(
-            "doc_id", "copy", "entity", "surroundings", F.lower("m.value").alias("term"),
-            (F.col("from") + F.col("m.start")).alias("start"), (F.col("from") + F.col("m.end")).alias("end")), "terms")
-    pairs = terms.groupBy("entity", "term", "surroundings").agg(F.count(F.lit(1)).alias("n")).groupBy(
-        "entity", "term").agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("contexts"))
-    likely = scratch.save(pairs.filter(F.col("contexts") >= least_contexts), "likely")
-    uses = scratch.save(rows.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("term"))
-                        .groupBy("term").agg(F.count(F.lit(1)).alias("uses")), "uses")
-    corpus = uses.agg(F.sum("uses")).head()[0] or 1
-    entities = terms.groupBy("entity").agg(F.count(F.lit(1)).alias("near"))
-    revealing = scratch.save(likely.join(uses, "term").join(entities, "entity").filter(
-        F.log(F.col("together") / F.col("uses")) >= (1 - disclosure) * F.log(F.col("near") / F.lit(float(corpus))))
-        .select("entity", "term"), "revealing")
-    spans = terms.join(revealing, ["entity", "term"]).groupBy("doc_id", "copy").agg(F.array_sort(F.collect_set(
-        F.struct(F.lit("term").alias("kind"), "start", "end", F.col("term").alias("value")))).alias("terms"))
-    spans = spans.select(F.col("doc_id").alias("id"), F.col("copy").alias("same"), "terms")
-    return found.drop("text").join(
-        spans, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("copy") == F.col("same")), "left").select(
-        "doc_id", "copy", "base", F.coalesce("terms", F.array().cast(spans.schema["terms"].dataType)).alias("terms"))
+    revealing = _revealing(rows, found, scratch, disclosure, least_texts, chance)
+    rows = rows.withColumn("copy", F.xxhash64("text"))
+    having = scratch.save(rows.select("doc_id", "copy", F.explode(_terms(F.col("text"))).alias("term"))
+                          .join(revealing, "term").groupBy(F.col("doc_id").alias("id"), F.col("copy").alias("same"))
+                          .agg(F.collect_set("term").alias("revealing")), "having")
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("copy") == F.col("same"))
+    placed = scratch.save(rows.join(having, same).dropDuplicates(["id", "same"]).select("id", "same", F.transform(
+        matches(F.col("text"), TERM, lambda v: F.array_contains("revealing", F.lower(v))), lambda m: F.struct(
+            F.lit("term").alias("kind"), m["start"].alias("start"), m["end"].alias("end"),
+            F.lower(m["value"]).alias("value"))).alias("places")), "placed")
+    outside = F.filter("places", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
+    return found.drop("text").join(placed, same, "left").select(
+        "doc_id", "copy", "base", F.coalesce(outside, F.array().cast(placed.schema["places"].dataType)).alias("terms"))
 
 
 def sanitised(docs: DataFrame, **options) -> DataFrame:
     """The documents with identifiers and revealing words generalised to their kind; other columns stay."""
-    found = disclosures(docs, **options).filter("size(base) > 0").dropDuplicates(["doc_id", "copy"])
+    found = disclosures(docs, **options).filter("size(base) > 0 OR size(terms) > 0").dropDuplicates(["doc_id", "copy"])
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"),
                        F.xxhash64(F.coalesce("text", F.lit(""))).alias("same"))
     joined = rows.join(found, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("same") == F.col("copy")), "left")
