@@ -212,6 +212,17 @@ def test_urls_are_cut_ruled_and_judged(spark):
     assert rows[6]["rule"] == "good.test/" and rows[6 + len(good)]["verdict"] == "block"
 
 
+def test_url_models_count_every_context_exactly(spark):
+    # 90,000 different contexts that only accepted URLs have, and one that only rejected ones have.
+    grams = spark.range(90_000).select(
+        F.encode(F.concat(F.lpad(F.col("id").cast("string"), 5, "0"), F.lit("a")), "UTF-8").alias("gram"),
+        F.lit(1000).alias("accepted"), F.lit(0).alias("rejected"))
+    other = spark.range(1).select(F.encode(F.lit("vwxyza"), "UTF-8").alias("gram"), F.lit(0).alias("accepted"),
+                                  F.lit(1000).alias("rejected"))
+    ratios = {bytes(r["gram"]): r["ratio"] for r in url_filter.likelihood_ratios(grams.unionByName(other)).collect()}
+    assert len(ratios) == 90_001 and ratios[b"vwxyza"] < 0 < min(r for g, r in ratios.items() if g != b"vwxyza")
+
+
 def test_later_passages_go_and_nothing_else(spark, docs, none):
     own = [f"Only text {i} says this {w}. " for i in range(3) for w in ("once", "alone")]
     texts = [own[0] + PROSE + own[1], own[2] + PROSE + own[3], own[4] + own[5]]

@@ -8,23 +8,22 @@ were held out of the training.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turncost.llm.storage import Scratch, find_package_on_workers
+from turncost.llm.storage import Scratch
+from turncost.llm.words import let
 
+# A byte is judged after none to ORDERS - 1 bytes before it.
 ORDERS = 6
-# Contexts and their continuations are counted in so many hashed cells an order: the model's
-# size is fixed, however many URLs train it.
-CELLS = 1 << 16
 SMOOTHING = 4.0
 HELD_OUT = 8
 SCORE_BINS, SCORE_LIMIT = 400, 4.0
+# Log-likelihoods are added up as whole multiples of 1 / UNIT, so their order doesn't matter.
+UNIT = float(1 << 32)
 
 
 @dataclass(frozen=True)
@@ -57,115 +56,83 @@ def ruled(host: Column, path: Column, rules: tuple[UrlRule, ...]) -> Column:
     return found
 
 
-def _cells(urls: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every byte of all URLs and every order: the cell of its context, and of context and byte; each URL's length.
+def _grams(url: Column) -> Column:
+    """Every byte of a URL with the bytes before it, ORDERS in all; zero bytes stand before the URL."""
+    padded = F.concat(F.lit(bytes(ORDERS - 1)), F.encode(url, "UTF-8"))
+    return let(padded, lambda p: F.when(F.length(p) >= ORDERS, F.transform(
+        F.sequence(F.lit(1), F.length(p) - (ORDERS - 1)), lambda i: F.substring(p, i, F.lit(ORDERS)))))
 
-    Every URL stands after as many zero bytes as the longest context has.
+
+def likelihood_ratios(grams: DataFrame) -> DataFrame:
+    """gram and ratio, in units of 1 / UNIT, from the uses of each gram in ``accepted`` and ``rejected`` URLs.
+
+    The ratio is the log-likelihood of the gram's last byte after the others under the accepted
+    model less that under the rejected one. Each order's estimate is smoothed towards that of the
+    next shorter context, the shortest towards equal chances. Counts are exact for every context.
     """
-    pad = b"\0" * ORDERS
-    data = np.frombuffer(pad.join([b"", *urls]), dtype=np.uint8).astype(np.uint64)
-    lengths = np.array([len(u) for u in urls], dtype=np.int64)
-    ends = np.cumsum(lengths + ORDERS)
-    inside = np.concatenate([np.arange(e - n, e) for e, n in zip(ends, lengths, strict=True)] or [np.zeros(0, np.int64)])
-    mixed = lambda x: ((x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(48)).astype(np.int64)
-    context = np.ones(len(inside), np.uint64)
-    contexts, pairs = [], []
+    sides = ("accepted", "rejected")
+    shorter = None
     for order in range(ORDERS):
-        if order:
-            context = context * np.uint64(0x9E3779B97F4A7C15) + data[inside - order] + np.uint64(1)
-        contexts.append(mixed(context) + order * CELLS)
-        pairs.append(mixed(context * np.uint64(0xD6E8FEB86659FD93) + data[inside] + np.uint64(7)) + order * CELLS)
-    return np.array(contexts), np.array(pairs), lengths
-
-
-def _batch(batch: pa.RecordBatch) -> list[bytes]:
-    return [(u or "").encode("utf-8") for u in batch.column("url").to_pylist()]
-
-
-def counts(urls: DataFrame) -> np.ndarray:
-    """Uses of every cell in ``urls`` (url, allow): by model, by context or continuation, by cell."""
-    find_package_on_workers(urls.sparkSession)
-    shape = (2, 2, ORDERS * CELLS)
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape, np.int64)
-        for batch in batches:
-            text, allow = _batch(batch), np.array(batch.column("allow").to_pylist(), dtype=bool)
-            for side in (0, 1):
-                contexts, pairs, _ = _cells([u for u, a in zip(text, allow, strict=True) if a == side])
-                for kind, cells in enumerate((contexts, pairs)):
-                    total[side, kind] += np.bincount(cells.ravel(), minlength=shape[2])
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"cell": used, "n": total.ravel()[used]})
-
-    # At most one row per cell comes back, about 1.6 million for any input.
-    rows = urls.select("url", "allow").mapInArrow(counted, "cell long, n long").groupBy("cell").agg(
-        F.sum("n").alias("n")).toArrow()
-    table = np.zeros(shape, np.float32).ravel()
-    table[rows.column("cell").to_numpy()] = rows.column("n").to_numpy()
-    return table.reshape(shape)
-
-
-def likelihood_ratios(urls: list[bytes], table: np.ndarray) -> np.ndarray:
-    """Mean log-likelihood of each URL's bytes under the accepted model less that under the rejected one.
-
-    Each order's estimate is smoothed towards that of the next shorter context, the shortest
-    towards equal chances. An empty URL gets 0.
+        context = F.substring("gram", 1, order)
+        level = grams.groupBy(F.substring("gram", ORDERS - order, order + 1).alias("gram")).agg(
+            *(F.sum(side).alias(side) for side in sides)).withColumn("context", context)
+        seen = level.groupBy("context").agg(*(F.sum(side).alias(f"{side}_seen") for side in sides))
+        level = level.join(seen, "context")
+        if shorter is None:
+            level = level.withColumns({f"{side}_before": F.lit(1 / 256) for side in sides})
+        else:
+            level = level.withColumn("end", F.substring("gram", 2, order)).join(shorter, "end")
+        chance = {side: (F.col(side) + SMOOTHING * F.col(f"{side}_before")) / (F.col(f"{side}_seen") + SMOOTHING)
+                  for side in sides}
+        shorter = level.select(F.col("gram").alias("end"), *(chance[side].alias(f"{side}_before") for side in sides))
+    ratio = F.log("accepted_before") - F.log("rejected_before")
+    return shorter.select(F.col("end").alias("gram"), F.round(ratio * UNIT).cast("long").alias("ratio"))
+
+
+def scores(urls: DataFrame, scratch: Scratch) -> DataFrame:
+    """url and score of all different URLs in ``urls`` (url, allow) that aren't empty.
+
+    The score is the mean likelihood ratio of the URL's bytes. URLs with a verdict in ``allow``
+    train the models, except for those held out.
     """
-    contexts, pairs, lengths = _cells(urls)
-    logs = []
-    for rejected_accepted in table:
-        chance = np.full(contexts.shape[1], 1 / 256)
-        for seen, followed in zip(contexts, pairs, strict=True):
-            chance = (rejected_accepted[1][followed] + SMOOTHING * chance) / (rejected_accepted[0][seen] + SMOOTHING)
-        logs.append(np.log(np.minimum(chance, 1.0)))
-    sums = np.concatenate([[0.0], np.cumsum(logs[1] - logs[0])])
-    ends = np.cumsum(lengths)
-    return (sums[ends] - sums[ends - lengths]) / np.maximum(lengths, 1)
-
-
-@dataclass
-class UrlModel:
-    """Counts of both models and the threshold at which a URL is accepted."""
-
-    table: np.ndarray
-    threshold: float = 0.0
-
-    def scores(self, df: DataFrame, url: str) -> Column:
-        """The likelihood ratio of a URL column."""
-        spark = df.sparkSession
-        find_package_on_workers(spark)
-        table = spark.sparkContext.broadcast(self.table)
+    known = scratch.save(urls.filter("url <> ''").groupBy("url").agg(
+        F.first("allow").alias("allow"), F.count(F.lit(1)).alias("n")).withColumn(
+            "id", F.monotonically_increasing_id()), "known")
+    trains = lambda allow: F.sum(F.when((F.col("allow") == allow) & ~F.col("held"), F.col("n")).otherwise(0))
+    grams = scratch.save(known.select("allow", "n", held_out(F.col("url")).alias("held"), F.explode(
+        _grams(F.col("url"))).alias("gram")).groupBy("gram").agg(
+            trains(True).alias("accepted"), trains(False).alias("rejected")), "grams")
+    ratios = scratch.save(likelihood_ratios(grams), "ratios")
+    means = known.select("id", F.explode(_grams(F.col("url"))).alias("gram")).join(ratios, "gram").groupBy("id").agg(
+        (F.sum("ratio") / F.count(F.lit(1)) / UNIT).alias("score"))
+    return scratch.save(known.select("id", "url").join(means, "id").select("url", "score"), "scores")
 
-        @F.arrow_udf("double")
-        def score(urls: pa.Array) -> pa.Array:
-            return pa.array(likelihood_ratios([(u or "").encode("utf-8") for u in urls.to_pylist()], table.value))
 
-        return score(F.col(url))
+def held_out(url: Column) -> Column:
+    """Whether a URL is kept from training, to calibrate on: an eighth of them, chosen by hash."""
+    return F.pmod(F.xxhash64(url), F.lit(HELD_OUT)) == 0
 
 
-def fitted(labelled: DataFrame) -> UrlModel:
-    """Train on labelled URLs (url, allow) and calibrate on an eighth of them, chosen by hash.
+def threshold(labelled: DataFrame) -> float:
+    """The score from which a URL is accepted, by held-out URLs (score, allow).
 
-    The threshold is the one with the best mean of both classes' hit rates, the middle one of
-    equals; without held-out URLs of both kinds it is 0.
+    It is the one with the best mean of both classes' hit rates, the middle one of equals;
+    without URLs of both kinds it is 0.
     """
-    held = F.pmod(F.xxhash64("url"), F.lit(HELD_OUT)) == 0
-    model = UrlModel(counts(labelled.filter(~held)))
     limited = F.greatest(F.least(F.col("score"), F.lit(SCORE_LIMIT)), F.lit(-SCORE_LIMIT))
-    rows = (labelled.filter(held).withColumn("score", model.scores(labelled, "url"))
-            .groupBy("allow", F.floor((limited + SCORE_LIMIT) * (SCORE_BINS / 2 / SCORE_LIMIT)).cast("int").alias("bin"))
+    rows = (labelled.groupBy("allow", F.floor(
+        (limited + SCORE_LIMIT) * (SCORE_BINS / 2 / SCORE_LIMIT)).cast("int").alias("bin"))
             .agg(F.count(F.lit(1)).alias("n")).collect())
-    held_out = np.zeros((2, SCORE_BINS + 1))
+    found = np.zeros((2, SCORE_BINS + 1))
     for row in rows:
-        held_out[int(row["allow"]), row["bin"]] += row["n"]
-    if held_out.sum(axis=1).all():
-        # Below bin k all is rejected, from it on all is accepted.
-        below = np.concatenate([np.zeros((2, 1)), held_out.cumsum(axis=1)], axis=1) / held_out.sum(axis=1, keepdims=True)
-        right = below[0] + 1 - below[1]
-        best = np.flatnonzero(right >= right.max() - 1e-12)
-        model.threshold = float(best[len(best) // 2] * 2 * SCORE_LIMIT / SCORE_BINS - SCORE_LIMIT)
-    return model
+        found[int(row["allow"]), row["bin"]] += row["n"]
+    if not found.sum(axis=1).all():
+        return 0.0
+    # Below bin k all is rejected, from it on all is accepted.
+    below = np.concatenate([np.zeros((2, 1)), found.cumsum(axis=1)], axis=1) / found.sum(axis=1, keepdims=True)
+    right = below[0] + 1 - below[1]
+    best = np.flatnonzero(right >= right.max() - 1e-12)
+    return float(best[len(best) // 2] * 2 * SCORE_LIMIT / SCORE_BINS - SCORE_LIMIT)
 
 
 def judged_urls(pages: DataFrame, rules: tuple[UrlRule, ...]) -> DataFrame:
@@ -177,11 +144,14 @@ def judged_urls(pages: DataFrame, rules: tuple[UrlRule, ...]) -> DataFrame:
     """
     host, path = host_and_path(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
-    found = Scratch(pages.sparkSession, "urls").save(
+    scratch = Scratch(pages.sparkSession, "urls")
+    found = scratch.save(
         parts.withColumn("found", ruled(F.col("host"), F.col("path"), rules))
         .withColumn("url", F.concat("host", "path")), "urls")
-    model = fitted(found.filter("found IS NOT NULL").select("url", F.col("found.allow").alias("allow")))
-    scored = found.withColumn("score", model.scores(found, "url"))
-    allowed = F.coalesce("found.allow", F.col("score") >= model.threshold)
+    known = scores(found.select("url", F.col("found.allow").alias("allow")), scratch)
+    scored = found.join(known, "url", "left").withColumn("score", F.coalesce("score", F.lit(0.0)))
+    least = threshold(scored.filter(F.col("found").isNotNull() & held_out(F.col("url"))).select(
+        "score", F.col("found.allow").alias("allow")))
+    allowed = F.coalesce("found.allow", F.col("score") >= least)
     return scored.select("page_id", "host", "path", F.col("found.rule").alias("rule"), "score",
                          F.when(allowed, "allow").otherwise("block").alias("verdict"))
