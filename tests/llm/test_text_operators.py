@@ -223,6 +223,18 @@ def test_url_models_count_every_context_exactly(spark):
     assert len(ratios) == 90_001 and ratios[b"vwxyza"] < 0 < min(r for g, r in ratios.items() if g != b"vwxyza")
 
 
+def test_urls_are_judged_by_their_query_too_and_without_a_scheme(spark):
+    # Made-up URLs that differ in their query only.
+    draw = random.Random(2)
+    query = lambda good: f"?topic={draw.choice(['city', 'sport', 'music'])}" if good else f"?{draw.randrange(10**12)}"
+    known = [f"http://{'good' if i % 2 else 'evil'}.test/page{query(i % 2)}" for i in range(600)]
+    odd = ["http://x.test/page?topic=music", "http://x.test/page?88213377120", "page?topic=music", "page?88213377120"]
+    rules = (url_filter.UrlRule(True, "good.test", "/"), url_filter.UrlRule(False, "evil.test", "/"))
+    rows = {r["page_id"]: r["verdict"] for r in url_filter.judged_urls(
+        spark.createDataFrame(list(enumerate(odd + known)), "page_id long, url string"), rules).collect()}
+    assert [rows[i] for i in range(4)] == ["allow", "block", "allow", "block"]
+
+
 def test_later_passages_go_and_nothing_else(spark, docs, none):
     own = [f"Only text {i} says this {w}. " for i in range(3) for w in ("once", "alone")]
     texts = [own[0] + PROSE + own[1], own[2] + PROSE + own[3], own[4] + own[5]]

@@ -139,15 +139,14 @@ def judged_urls(pages: DataFrame, rules: tuple[UrlRule, ...]) -> DataFrame:
     """page_id, host, path, rule, score and verdict of every page's URL.
 
     The longest fitting rule decides; without one, the models do, and the URL is allowed if its
-    score reaches the threshold. Null URLs and those without ``://`` have no host and path and
-    score 0. Repeated rows are judged alike and all count in training.
+    score reaches the threshold. Rules see host and path only, the models the whole URL. Null URLs
+    and those without ``://`` have no host and path; null and empty ones score 0. Repeated rows are judged alike and all count in training.
     """
     host, path = host_and_path(F.col("url"))
-    parts = pages.select("page_id", host.alias("host"), path.alias("path"))
+    parts = pages.select("page_id", host.alias("host"), path.alias("path"), F.coalesce("url", F.lit("")).alias("url"))
     scratch = Scratch(pages.sparkSession, "urls")
     found = scratch.save(
-        parts.withColumn("found", ruled(F.col("host"), F.col("path"), rules))
-        .withColumn("url", F.concat("host", "path")), "urls")
+        parts.withColumn("found", ruled(F.col("host"), F.col("path"), rules)), "urls")
     known = scores(found.select("url", F.col("found.allow").alias("allow")), scratch)
     scored = found.join(known, "url", "left").withColumn("score", F.coalesce("score", F.lit(0.0)))
     least = threshold(scored.filter(F.col("found").isNotNull() & held_out(F.col("url"))).select(
