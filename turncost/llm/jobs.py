@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turncost.llm import (byte_bpe, curve_shards, digest_index, identifiers, mixing, near_copies, quality,
-                          repeated_passages, url_filter, warc)
+from turncost.llm import (byte_bpe, curve_shards, digest_index, id_planes, identifiers, mixing, near_copies,
+                          quality, repeated_passages, url_filter, warc)
 
 URL_RULES = (
     url_filter.UrlRule(True, "org", "/"),
@@ -86,3 +86,10 @@ def hilbert_shards(spark: SparkSession, folder: str) -> DataFrame:
     return curve_shards.sharded(read(spark, folder, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "curve")
+
+
+def token_id_files(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Where every document's token ids stand in files of byte planes, and their checksums, as read back."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return id_planes.archived_ids(read(spark, folder, "documents"), tokenizer).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

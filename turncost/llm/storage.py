@@ -23,6 +23,15 @@ def find_package_on_workers(spark: SparkSession) -> None:
         environment["PYTHONPATH"] = os.pathsep.join([*paths, folder])
 
 
+def file_system(uri: str):
+    """The pyarrow file system that a task reads or writes a file of its own in, and the path there."""
+    from pyarrow import fs
+
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(uri)
+
+
 class Scratch:
     """One run's folder of intermediate Parquet tables."""
 

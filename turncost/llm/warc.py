@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turncost.llm.storage import Scratch, find_package_on_workers
+from turncost.llm.storage import Scratch, file_system, find_package_on_workers
 
 # The dictionary frame's magic number, from the skippable range of the Zstandard format.
 DICTIONARY_MAGIC = 0x184D2A5D
@@ -145,14 +145,6 @@ def read_frames(file) -> Iterator[bytes]:
         data = data or file.read(READ_BYTES)
 
 
-def _store(uri: str):
-    from pyarrow import fs
-
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(uri)
-
-
 def write_archives(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:00Z") -> DataFrame:
     """Archive each partition of ``pages`` (page_id, url, payload, refers_to) in a file below ``folder``.
 
@@ -174,7 +166,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:
         if first is None:
             return
         uri = f"{folder.rstrip('/')}/{uuid.uuid4().hex}.warc.zst"
-        store, path = _store(uri)
+        store, path = file_system(uri)
         store.create_dir(path.rpartition("/")[0], recursive=True)
         with store.open_output_stream(path) as file:
             count = write_frames(file, (r for part in ([first], rows) for r in part))
@@ -197,7 +189,7 @@ def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uri in (x.as_py() for batch in batches for x in batch.column("uri")):
-            store, path = _store(uri)
+            store, path = file_system(uri)
             with store.open_input_stream(path) as file:
                 rows = (parsed(r) | ({} if with_payload else {"payload": None}) for r in read_frames(file))
                 while some := list(islice(rows, 256)):
