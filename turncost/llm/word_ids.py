@@ -1,15 +1,22 @@
 """Token ids by a tokenizer file that drops white space and ignores the case of A-Z.
 
-Such a tokenizer treats every word on its own, so each distinct word of a batch is encoded once.
+Such a tokenizer treats every word on its own, and marks at a word's end apart from it, so
+each distinct word and row of marks of a batch is encoded once.
 """
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
+WORDS_AT_ONCE = 20_000
+# A word that ends in a letter or digit, followed by ASCII marks.
+MARKED_WORD = r"^(?P<word>.*[0-9a-zÀ-ÖØ-öø-ÿ])(?P<marks>[!-/:-@\[-`{-~]+)$"
+
 _known: dict[int, object] = {}
 
 
@@ -33,20 +40,33 @@ def tokenizer_of(text: str):
     return _known[key]
 
 
+def _encoded_words(tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The words' ids one after another, and how many each has."""
+    ids, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int32)]
+    for start in range(0, len(words), WORDS_AT_ONCE):
+        found = [e.ids for e in tokenizer.encode_batch_fast(words[start:start + WORDS_AT_ONCE].to_pylist(), add_special_tokens=False)]
+        counts.append(np.fromiter(map(len, found), np.int32, len(found)))
+        ids.append(np.fromiter(chain.from_iterable(found), np.uint32, counts[-1].sum()))
+    return np.concatenate(ids), np.concatenate(counts)
+
+
 def encoded(tokenizer, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The texts' ids one after another, and how many each has; none for null but the end id, where one is given."""
-    cut = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
-    words = cut.flatten().dictionary_encode()
-    found = [e.ids for e in tokenizer.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)]
-    if end_id is not None:
-        found.append([end_id])
-    counts = np.fromiter(map(len, found), np.int64, len(found))
-    ids = np.fromiter((i for own in found for i in own), np.uint32, counts.sum())
-    unit, ends = words.indices.to_numpy().astype(np.int64), pc.list_value_length(cut).to_numpy().cumsum()
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words = split.flatten().dictionary_encode()
+    cut = pc.extract_regex(words.dictionary, MARKED_WORD)
+    heads = pc.if_else(pc.is_null(cut), words.dictionary, pc.struct_field(cut, "word"))
+    pieces = pa.concat_arrays([heads, pc.fill_null(pc.struct_field(cut, "marks"), "")]).dictionary_encode()
+    known, counts = _encoded_words(tokenizer, pieces.dictionary)
+    # Each word is two pieces, of which the second may be empty; the end id is a piece of its own.
+    unit = pieces.indices.to_numpy().reshape(2, -1).T[words.indices.to_numpy()].reshape(-1)
+    ends = 2 * np.cumsum(pc.list_value_length(split).to_numpy(), dtype=np.int64)
     if end_id is not None:
-        unit = np.insert(unit, ends, len(found) - 1)
-        ends = ends + np.arange(1, len(ends) + 1)
+        known, counts = np.append(known, np.uint32(end_id)), np.append(counts, np.int32(1))
+        unit = np.insert(unit, ends, len(counts) - 1)
+        ends += np.arange(1, len(ends) + 1)
     lengths = counts[unit]
-    after = np.concatenate([[0], np.cumsum(lengths)])
-    shift = (np.cumsum(counts) - counts)[unit] - after[:-1]
-    return ids[np.arange(after[-1]) + np.repeat(shift, lengths)], np.diff(after[np.concatenate([[0], ends])])
+    after = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    place = np.repeat(((np.cumsum(counts, dtype=np.int64) - counts)[unit] - after[:-1]).astype(np.int32), lengths)
+    place += np.arange(len(place), dtype=np.int32)
+    return known[place], np.diff(after[np.concatenate([[0], ends])])
