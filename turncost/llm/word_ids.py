@@ -6,6 +6,7 @@ each distinct word and row of marks of a batch is encoded once.
 
 from __future__ import annotations
 
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -13,7 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-WORDS_AT_ONCE = 20_000
+WORDS_AT_ONCE, WORDS_IN_ROW = 20_000, 500
+PLAIN_WORD = r"^[a-zß-öø-ÿ]+$"
 # A word that ends in a letter or digit, followed by ASCII marks.
 MARKED_WORD = r"^(?P<word>.*[0-9a-zÀ-ÖØ-öø-ÿ])(?P<marks>[!-/:-@\[-`{-~]+)$"
 
@@ -40,14 +42,43 @@ def tokenizer_of(text: str):
     return _known[key]
 
 
-def _encoded_words(tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The words' ids one after another, and how many each has."""
-    ids, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int32)]
-    for start in range(0, len(words), WORDS_AT_ONCE):
-        found = [e.ids for e in tokenizer.encode_batch_fast(words[start:start + WORDS_AT_ONCE].to_pylist(), add_special_tokens=False)]
-        counts.append(np.fromiter(map(len, found), np.int32, len(found)))
-        ids.append(np.fromiter(chain.from_iterable(found), np.uint32, counts[-1].sum()))
-    return np.concatenate(ids), np.concatenate(counts)
+@lru_cache(maxsize=1)
+def _word_ends(tokenizer) -> np.ndarray:
+    """For each token id, whether a word ends with it."""
+    suffix = tokenizer.model.end_of_word_suffix
+    if not suffix:
+        raise ValueError("the tokenizer doesn't mark the ends of words")
+    ends = np.zeros(tokenizer.get_vocab_size(), bool)
+    ends[[i for token, i in tokenizer.get_vocab(with_added_tokens=False).items() if token.endswith(suffix)]] = True
+    return ends
+
+
+def _encoded_words(tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids of all the words, and where each word's begin and how many it has.
+
+    Words of plain letters are encoded in rows, as only their last tokens have the mark of a
+    word's end; that takes half the time.
+    """
+    plain = pc.match_substring_regex(words, PLAIN_WORD).to_numpy(zero_copy_only=False)
+    rows, others = np.flatnonzero(plain), np.flatnonzero(~plain)
+    ids, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+
+    def encode(texts: list[str]) -> list[int]:
+        found = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids.append(np.fromiter(chain.from_iterable(found), np.uint32, sum(map(len, found))))
+        return list(map(len, found))
+
+    last = _word_ends(tokenizer)
+    for start in range(0, len(rows), WORDS_AT_ONCE):
+        some = words.take(pa.array(rows[start:start + WORDS_AT_ONCE])).to_pylist()
+        encode([" ".join(some[k:k + WORDS_IN_ROW]) for k in range(0, len(some), WORDS_IN_ROW)])
+        counts.append(np.diff(np.flatnonzero(last[ids[-1]]), prepend=-1))
+    for start in range(0, len(others), WORDS_AT_ONCE):
+        counts.append(np.array(encode(words.take(pa.array(others[start:start + WORDS_AT_ONCE])).to_pylist())))
+    order, sizes = np.concatenate([rows, others]), np.concatenate(counts)
+    starts, lengths = np.zeros((2, len(words)), np.int64)
+    starts[order], lengths[order] = np.cumsum(sizes) - sizes, sizes
+    return np.concatenate(ids), starts, lengths
 
 
 def encoded(tokenizer, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -57,16 +88,17 @@ def encoded(tokenizer, texts: pa.Array, end_id: int | None = None) -> tuple[np.n
     cut = pc.extract_regex(words.dictionary, MARKED_WORD)
     heads = pc.if_else(pc.is_null(cut), words.dictionary, pc.struct_field(cut, "word"))
     pieces = pa.concat_arrays([heads, pc.fill_null(pc.struct_field(cut, "marks"), "")]).dictionary_encode()
-    known, counts = _encoded_words(tokenizer, pieces.dictionary)
+    known, starts, counts = _encoded_words(tokenizer, pieces.dictionary)
     # Each word is two pieces, of which the second may be empty; the end id is a piece of its own.
     unit = pieces.indices.to_numpy().reshape(2, -1).T[words.indices.to_numpy()].reshape(-1)
     ends = 2 * np.cumsum(pc.list_value_length(split).to_numpy(), dtype=np.int64)
     if end_id is not None:
-        known, counts = np.append(known, np.uint32(end_id)), np.append(counts, np.int32(1))
+        starts, counts = np.append(starts, len(known)), np.append(counts, 1)
+        known = np.append(known, np.uint32(end_id))
         unit = np.insert(unit, ends, len(counts) - 1)
         ends += np.arange(1, len(ends) + 1)
     lengths = counts[unit]
     after = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-    place = np.repeat(((np.cumsum(counts, dtype=np.int64) - counts)[unit] - after[:-1]).astype(np.int32), lengths)
+    place = np.repeat((starts[unit] - after[:-1]).astype(np.int32), lengths)
     place += np.arange(len(place), dtype=np.int32)
     return known[place], np.diff(after[np.concatenate([[0], ends])])
