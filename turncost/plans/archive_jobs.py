@@ -6,7 +6,7 @@ day_hour, keyed by its five text columns) and return what they read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,16 +99,27 @@ def road_lookup_build(spark: SparkSession, folder: str) -> DataFrame:
 def build_road_lookup(wh: Warehouse, archive: str = "travel_archive", name: str = "road_lookup") -> DataFrame:
     """(Re)build the covering copy from the current archive version, which the copy records."""
     source = wh.current(archive)
-    wh.publish(name, A.road_lookup(wh.read(archive, source)), partition_by=[], base_version=source and source["version"])
+    wh.publish(name, A.road_lookup(wh.read(archive, source)), partition_by=["day_hour"], base_version=source and source["version"])
     return wh.read(name)
 
 
 def read_road_lookup(wh: Warehouse, archive: str = "travel_archive", name: str = "road_lookup") -> DataFrame:
-    """The covering copy, rebuilt first if it is absent or the archive has changed since."""
+    """The covering copy, first brought up to date with the archive.
+
+    Only day_hours whose archive files changed since the copy was last written are copied again.
+    """
     copy, source = wh.current(name), wh.current(archive)
-    if copy is None or source is None or copy["base_version"] != source["version"]:
+    if source is None:
+        raise LookupError(f"table {archive} does not exist")
+    since = copy and next((r for r in wh.log(archive) if r["status"] == "committed" and r["version"] == copy["base_version"]), None)
+    if since is None:
         return build_road_lookup(wh, archive, name)
-    return wh.read(name, copy)
+    if since["version"] != source["version"]:
+        changed = wh.changed_partitions(archive, since, source)
+        rows = A.road_lookup(wh.read(archive, source).where(wh.in_partitions(archive, source, changed)))
+        wh.publish(name, rows, base_version=source["version"], kept={
+            p: at for p, at in copy["partitions"].items() if p not in changed})
+    return wh.read(name)
 
 
 def busiest_day_hour(spark: SparkSession, folder: str) -> str:
@@ -125,11 +136,19 @@ def archive_delete_day_hour(spark: SparkSession, folder: str, day_hour: str | No
 
 
 def delete_where(wh: Warehouse, table: str, predicate) -> dict:
-    """Remove rows where ``predicate`` is true; a NULL predicate keeps the row (M6).
+    """Remove rows where ``predicate`` is true, rewriting only the partitions that have some (M6)."""
+    return wh.delete(table, predicate)
+
+
+def correct_archive(wh: Warehouse, deleted: Column, delivery: DataFrame, archive: str = "travel_archive") -> DataFrame:
+    """Delete rows from the stored archive, upsert a late delivery, and bring the road lookup copy up to date.
 
-    The table is rewritten as a new version, so a partition left empty is simply absent.
+    In both tables only the day_hours that change are written. Applying the same corrections
+    again ends in the same rows, so a job that stopped is simply run again.
     """
-    return wh.rewrite(table, lambda df: df.where(~F.coalesce(predicate, F.lit(False))))
+    delete_where(wh, archive, deleted)
+    load_archive(wh, delivery, archive)
+    return read_road_lookup(wh, archive)
 
 
 def drop_column_group(wh: Warehouse, table: str, group: str) -> dict:

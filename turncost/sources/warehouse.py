@@ -14,16 +14,23 @@ Layout under ``root``::
 
 With a ``database`` the current version of each table is also registered in the Spark
 catalog as an external table, so SQL users can query it by name.
+
+A change to a partitioned table writes only the partitions that it touches. The other
+partitions of the new version are catalog partitions located in the folders that already
+hold them. Each version is a catalog table of its own (``<table>_v000003_<run>``), in the
+given database or in one named after the root folder, so frames read earlier stay valid.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import time
 import uuid
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,7 +44,11 @@ LOG_SCHEMA = T.StructType([
     T.StructField("partition_by", T.ArrayType(T.StringType())),
     T.StructField("compression", T.StringType()),
     T.StructField("ts_ms", T.LongType()),
+    # For a partitioned table: the version folder that holds each partition, such as day_hour=0108.
+    T.StructField("partitions", T.MapType(T.StringType(), T.StringType())),
 ])
+# What Spark calls the folder of the partition of NULL.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class KeyViolation(ValueError):
@@ -52,8 +63,13 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.database = database
         self._logs: dict[str, list[dict]] = {}
+        # Versions of partitioned tables are catalog tables, also where no database is given.
+        self._version_database = database or f"versions_{hashlib.md5(self.root.encode()).hexdigest()[:12]}"
         if database:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_catalog'")
+            self._create_database(database)
+
+    def _create_database(self, name: str) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{self.root}/_catalog'")
 
     # ---- log -------------------------------------------------------------------------
     def _log_path(self, name: str) -> str:
@@ -127,7 +143,10 @@ class Warehouse:
         if rec is None:
             raise LookupError(f"table {name} does not exist")
         schema = T.StructType.fromJson(json.loads(rec["schema_json"]))
-        df = self.spark.read.schema(schema).option("basePath", rec["path"]).parquet(rec["path"])
+        if rec["partition_by"]:
+            df = self.spark.table(self._version_table(name, rec))
+        else:
+            df = self.spark.read.schema(schema).parquet(rec["path"])
         # Partition columns come back last; restore the stored column order.
         return df.select(*[F.col(f"`{n}`") for n in schema.fieldNames()])
 
@@ -156,11 +175,12 @@ class Warehouse:
     def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None, run_id: str | None = None,
                 base_version: int | None = None, compression: str | None = None,
                 sort_within: list[str] | None = None, repartition_by: list | None = None,
-                range_by: list | None = None) -> dict:
+                range_by: list | None = None, kept: dict[str, str] | None = None) -> dict:
         """Write ``df`` as the next version of ``name`` and commit it.
 
         Without an order of its own, a partitioned table's rows are brought together by
         partition first, so that few tasks write to each; large partitions are split.
+        ``kept`` adds partitions that stay in the folders of earlier versions.
         """
         rec = self.begin_version(name, df.schema, partition_by, run_id, base_version, compression)
         out = df
@@ -176,6 +196,8 @@ class Warehouse:
         if rec["partition_by"]:
             w = w.partitionBy(*rec["partition_by"])
         w.parquet(rec["path"])
+        if rec["partition_by"]:
+            rec["partitions"] = {**(kept or {}), **self._written_partitions(name, rec)}
         return self.commit_version(name, rec)
 
     def create_if_absent(self, name: str, schema: T.StructType, partition_by: list[str] | None = None) -> dict:
@@ -201,6 +223,9 @@ class Warehouse:
         cur = self.current(name)
         if cur is not None:
             self._append_log(name, status="dropped", run_id=None, version=cur["version"])
+            for rec in self.log(name):
+                if rec["status"] == "committed" and rec["partition_by"]:
+                    self.spark.sql(f"DROP TABLE IF EXISTS {self._version_name(name, rec)}")
         if self.database:
             self.spark.sql(f"DROP TABLE IF EXISTS `{self.database}`.`{name}`")
 
@@ -209,17 +234,69 @@ class Warehouse:
         """Replace stored rows that share a key with ``batch``, add new keys, keep the rest.
 
         The batch must have no NULL key part and no key twice (raises ``KeyViolation``).
-        The merge is one left-anti join plus a union, written as a new version.
+        The merge is one left-anti join plus a union. Of a partitioned table only the
+        partitions that hold a key of the batch, or get one, are read and written.
         """
         check_keys(batch, keys)
         cur = self.current(name)
         if cur is None:
-            merged = batch
-        else:
-            old = self.read(name, cur)
-            merged = old.join(batch.select(*keys), keys, "left_anti").unionByName(batch.select(*old.columns))
-        return self.publish(name, merged, partition_by=partition_by, run_id=run_id,
-                            base_version=cur["version"] if cur else None)
+            return self.publish(name, batch, partition_by=partition_by, run_id=run_id)
+        old, by = self.read(name, cur), cur["partition_by"]
+        kept = None
+        if by and partition_by in (None, by):
+            touched = batch.select(*by)
+            if not set(by) <= set(keys):
+                touched = touched.unionByName(old.join(batch.select(*keys), keys, "left_semi").select(*by))
+            old, kept = self._touched(name, cur, old, touched)
+        merged = old.join(batch.select(*keys), keys, "left_anti").unionByName(batch.select(*old.columns))
+        return self.publish(name, merged, partition_by=partition_by, run_id=run_id, base_version=cur["version"], kept=kept)
+
+    def delete(self, name: str, predicate: Column, run_id: str | None = None) -> dict:
+        """Remove the rows for which ``predicate`` is true; NULL keeps a row (M6).
+
+        Of a partitioned table only partitions with such rows are rewritten, and one left
+        empty is gone. Without any such row the current version stays.
+        """
+        cur = self.current(name)
+        if cur is None:
+            raise LookupError(f"table {name} does not exist")
+        old, kept = self.read(name, cur), None
+        gone = F.coalesce(predicate, F.lit(False))
+        if cur["partition_by"]:
+            old, kept = self._touched(name, cur, old, old.where(gone).select(*cur["partition_by"]))
+            if kept == cur["partitions"]:
+                return cur
+        return self.publish(name, old.where(~gone), run_id=run_id, base_version=cur["version"], kept=kept)
+
+    def changed_partitions(self, name: str, since: dict, now: dict) -> set[str]:
+        """Partitions that two versions of a partitioned table don't share, such as ``day_hour=0108``."""
+        before, after = since["partitions"], now["partitions"]
+        return {p for p in {*before, *after} if before.get(p) != after.get(p)}
+
+    def in_partitions(self, name: str, rec: dict, folders: set[str]) -> Column:
+        """True for rows of the partitions that have these folder names. Spark then reads no others."""
+        if len(rec["partition_by"]) == 1:
+            values = [partition_values(f)[rec["partition_by"][0]] for f in folders]
+            column = F.col(rec["partition_by"][0])
+            return column.isin([v for v in values if v is not None]) | (column.isNull() if None in values else F.lit(False))
+        any_of = F.lit(False)
+        for folder in sorted(folders):
+            row = F.lit(True)
+            for column, value in partition_values(folder).items():
+                row = row & F.col(column).eqNullSafe(F.lit(value))
+            any_of = any_of | row
+        return any_of
+
+    def _touched(self, name: str, cur: dict, old: DataFrame, values: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+        """The stored rows in the partitions of some values, and the other partitions' folders.
+
+        The distinct values come to the driver: one for each partition that changes.
+        """
+        text = [F.col(c).cast("string") for c in cur["partition_by"]]
+        found = {tuple(v or None for v in r) for r in values.select(*text).distinct().collect()}  # Empty text is stored as NULL.
+        folders = {p for p in cur["partitions"] if tuple(partition_values(p).values()) in found}
+        return old.where(self.in_partitions(name, cur, folders)), {
+            p: at for p, at in cur["partitions"].items() if p not in folders}
 
     def rewrite(self, name: str, transform=None, compression: str | None = None) -> dict:
         """Publish ``transform(current rows)`` (or the same rows) keeping partitioning."""
@@ -236,22 +313,58 @@ class Warehouse:
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
-    def _register(self, name: str, rec: dict) -> None:
-        if not self.database:
-            return
+    def _version_name(self, name: str, rec: dict) -> str:
+        return f"`{self._version_database}`.`{name}_{rec['path'].rpartition('/')[2].replace('-', '_')}`"
+
+    def _create_table(self, table: str, rec: dict) -> None:
+        """An external catalog table over a version's folder, without partitions yet."""
         schema = T.StructType.fromJson(json.loads(rec["schema_json"]))
         part = rec["partition_by"] or []
         cols = [f for f in schema.fields if f.name not in part] + [f for f in schema.fields if f.name in part]
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in cols)
         parts = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in part)})" if part else ""
-        q = self.qualified(name)
-        if not part and self.spark.catalog.tableExists(q) and self.spark.table(q).schema.simpleString() == schema.simpleString():
+        self.spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet{parts} LOCATION '{rec['path']}'")
+
+    def _add_partitions(self, table: str, partitions: dict[str, str]) -> None:
+        """Tell the catalog which folder holds each partition."""
+        quoted = lambda text: "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        specs = [(", ".join(f"`{c}` = {'null' if v is None else quoted(v)}" for c, v in partition_values(p).items()),
+                  quoted(f"{at}/{p}")) for p, at in sorted(partitions.items())]
+        for start in range(0, len(specs), 1000):
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(
+                f"PARTITION ({spec}) LOCATION {at}" for spec, at in specs[start:start + 1000]))
+
+    def _written_partitions(self, name: str, rec: dict) -> dict[str, str]:
+        """The partitions that were written to a version's own folder."""
+        self._create_database(self._version_database)
+        table = self._version_name(name, rec)
+        self._create_table(table, rec)
+        self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        return {r[0]: rec["path"] for r in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+
+    def _version_table(self, name: str, rec: dict) -> str:
+        """The catalog table of one version, made first where another session's catalog had it."""
+        table = self._version_name(name, rec)
+        if not self.spark.catalog.tableExists(table):
+            self._create_database(self._version_database)
+            self._create_table(table, rec)
+            self._add_partitions(table, rec["partitions"])
+        return table
+
+    def _register(self, name: str, rec: dict) -> None:
+        if rec["partition_by"]:
+            self._add_partitions(self._version_table(name, rec), rec["partitions"])
+        if not self.database:
+            return
+        schema, q = T.StructType.fromJson(json.loads(rec["schema_json"])), self.qualified(name)
+        if not rec["partition_by"] and self.spark.catalog.tableExists(q) and (
+                self.spark.table(q).schema.simpleString() == schema.simpleString()):
             self.spark.sql(f"ALTER TABLE {q} SET LOCATION '{rec['path']}'")  # Readers by name always find the table.
             return
         self.spark.sql(f"DROP TABLE IF EXISTS {q}")
-        self.spark.sql(f"CREATE TABLE {q} ({ddl}) USING parquet{parts} LOCATION '{rec['path']}'")
-        if part:
-            self.spark.sql(f"ALTER TABLE {q} RECOVER PARTITIONS")
+        self._create_table(q, rec)
+        if rec["partition_by"]:
+            self._add_partitions(q, rec["partitions"])
 
     def catalog_tables(self) -> list[str]:
         if not self.database:
@@ -259,6 +372,12 @@ class Warehouse:
         return [t.name for t in self.spark.catalog.listTables(self.database)]
 
 
+def partition_values(folder: str) -> dict[str, str | None]:
+    """The column values that a partition's folder name, such as ``year=2026/day_hour=0108``, stands for."""
+    pairs = (part.partition("=") for part in folder.split("/"))
+    return {unquote(column): None if value == NULL_PARTITION else unquote(value) for column, _, value in pairs}
+
+
 def check_keys(batch: DataFrame, keys: list[str]) -> None:
     """Raise ``KeyViolation`` when a key part is NULL or a key appears twice in ``batch``."""
     null_key = F.lit(False)
