@@ -15,10 +15,11 @@ from turncost import schemas
 from turncost.operators import costs as C
 from turncost.operators.crossings import movements, parse_crossings
 from turncost.plans import passages as P
+from turncost.plans.daily import blend_load_days
 from turncost.plans.jobs import MOVEMENTS_CTES, MOVEMENTS_SELECT
 from turncost.plans.refresh import load_costs, refresh_costs
 from turncost.session import work_dir
-from turncost.sources.inputs import read_input
+from turncost.sources.inputs import read_input, read_trips
 from turncost.sources.tables import append_rows, create_append_table
 from turncost.sources.warehouse import Warehouse
 
@@ -35,6 +36,20 @@ def _inputs(spark, folder):
     return tuple(read_input(spark, folder, n) for n in ("crossing_lines", "trips", "road_links", "turn_costs"))
 
 
+def turn_cost_daily_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Blend every load day's trips, read from a table of a named database, into the stored costs, in order.
+
+    Returns the cost table as SQL finds it under its name.
+    """
+    wh = new_warehouse(spark, "daily", catalog=True)
+    lines, _, links, stored = _inputs(spark, folder)
+    load_costs(wh, stored)
+    trips = wh.qualified("trips")
+    spark.sql(f"CREATE TABLE {trips} USING parquet OPTIONS (path '{folder.rstrip('/')}/trips.parquet')")
+    blend_load_days(wh, lines, read_trips(spark, trips), links)
+    return spark.table(wh.qualified("turn_costs"))
+
+
 def turn_cost_refresh(spark: SparkSession, folder: str, insert_new: bool = False) -> DataFrame:
     """Blend this run's hourly means 50/50 into the stored costs and publish the new version."""
     lines, trips, links, stored = _inputs(spark, folder)

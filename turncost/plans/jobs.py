@@ -336,7 +336,7 @@ FROM r
 # Common table expressions naming each trips row (rid) and its integer track keys (v).
 TRACK_KEY_CTES = r"""
 t AS (
-  SELECT row_number() OVER () AS rid, trip_id, vehicle_id, matgps FROM trips
+  SELECT row_number() OVER () AS rid, trip_id, vehicle_id, loaded_at, matgps FROM trips
   WHERE matgps IS NOT NULL AND json_valid(matgps) AND json_type(matgps) = 'OBJECT'),
 k AS (SELECT rid, trip_id, matgps, unnest(json_keys(matgps)) AS key FROM t),
 kd AS (SELECT DISTINCT rid, trip_id, matgps, key FROM k WHERE TRY_CAST(trim(key) AS BIGINT) IS NOT NULL),

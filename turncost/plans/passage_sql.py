@@ -124,6 +124,19 @@ SELECT c.intersection_id, c.in_link, c.out_link, c.hour_of_day,
 FROM turn_costs c LEFT JOIN hourly h USING (in_link, out_link, hour_of_day)
 """
 
+# Each stored cost halves its distance to the mean of every load day that has one, in order.
+TURN_COST_DAILY_SQL = passage_sql() + """,
+daily AS (SELECT p.in_link, p.out_link, p.hour_of_day, CAST(t.loaded_at AS DATE) AS load_day, avg(p.cost_s) AS m
+          FROM passages p JOIN t USING (rid) WHERE p.cost_s IS NOT NULL GROUP BY ALL),
+placed AS (SELECT *, row_number() OVER (PARTITION BY in_link, out_link, hour_of_day ORDER BY load_day DESC) AS k,
+                  count(*) OVER (PARTITION BY in_link, out_link, hour_of_day) AS n FROM daily),
+weighed AS (SELECT in_link, out_link, hour_of_day, sum(m / pow(2, k)) AS part, 1 / pow(2, max(n)) AS rest
+            FROM placed GROUP BY ALL)
+SELECT c.intersection_id, c.in_link, c.out_link, c.hour_of_day,
+       c.cost_s * coalesce(w.rest, 1) + coalesce(w.part, 0) AS cost_s
+FROM turn_costs c LEFT JOIN weighed w USING (in_link, out_link, hour_of_day)
+"""
+
 _VALID = "passages WHERE cost_s IS NOT NULL"
 _HOURLY = ",\nhourly AS (SELECT in_link, out_link, hour_of_day, avg(cost_s) AS m, count(*) AS n FROM " + _VALID + \
     " GROUP BY ALL)"

@@ -46,7 +46,8 @@ def passages(crossing_lines: DataFrame, trips: DataFrame | None, links: DataFram
 
 
 def passages_with(crossing_lines: DataFrame, trips: DataFrame, links: DataFrame, extra: list[str],
-                  tz: str = "UTC", gated: DataFrame | None = None) -> DataFrame:
+                  tz: str = "UTC", gated: DataFrame | None = None, gate_m: float = 50.0,
+                  tolerance_m: float = 5.0) -> DataFrame:
     """``passages`` carrying extra trips columns (such as vehicle_id) along."""
-    d = passage_details(crossing_lines, trips, links, keep=["trip_id", *extra], gated=gated)
+    d = passage_details(crossing_lines, trips, links, gate_m, tolerance_m, keep=["trip_id", *extra], gated=gated)
     return passage_costs(d, tz, extra)
