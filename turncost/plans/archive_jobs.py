@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from turncost import schemas
 from turncost.operators import archive as A
+from turncost.operators.matching import matched_routes
 from turncost.plans.cost_jobs import new_warehouse
 from turncost.plans.refresh import load_costs
 from turncost.sources.inputs import read_input
@@ -207,6 +208,16 @@ def road_lookup_drop(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([(t,) for t in left], schema)
 
 
+def archive_map_matching(spark: SparkSession, folder: str) -> DataFrame:
+    """Match the archived routes to the road network, store them as trips, and return what was driven.
+
+    The stored table has ``roadid`` and ``matgps`` as the refresh reads them.
+    """
+    wh = new_warehouse(spark, "matching")
+    wh.publish("archived_trips", matched_routes(_archive(spark, folder), read_input(spark, folder, "road_links")))
+    return wh.read("archived_trips").select("route_id", "fixes_n", "match_m", "roadid")
+
+
 def archive_hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Fixes, routes and terminals per archive (year, day_hour)."""
     return A.hourly_activity(_archive(spark, folder))
