@@ -3,12 +3,13 @@
 Each column is cut into levels of about equal numbers of rows. A document's levels are a
 cell of a grid, and the Hilbert curve visits the grid so that neighbours on it are
 neighbours in every column. Shards are runs of that order, so a filter on any of the
-columns can skip most of them by the columns' ranges.
+columns can skip most of them by the columns' ranges. Equal texts stay in one shard.
 """
 
 from __future__ import annotations
 
 import os
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -87,38 +88,102 @@ def with_curve(df: DataFrame, dimensions: list[str], bits: int = LEVEL_BITS) ->
         *(f"_level{k}" for k in range(len(levels))))
 
 
+def _with_place(df: DataFrame, value: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over all rows before this one along the curve. ``df`` must be saved."""
+    # One row per occupied cell of the grid, 4096 at most for three dimensions.
+    before = Window.orderBy("curve").rowsBetween(Window.unboundedPreceding, -1)
+    starts = df.groupBy("curve").agg(F.sum(value).alias("_sum")).select(
+        "curve", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start"))
+    ordered = with_running_total(df, "curve", "_order", ["digest"], value, "_ahead")
+    return ordered.join(F.broadcast(starts), "curve").withColumn(out, F.col("_start") + F.col("_ahead")).drop("_start", "_ahead")
+
+
+class ShardPlan:
+    """How many rows of each kind every shard takes, so that groups stay whole and row counts even.
+
+    ``inside`` has the rows of the groups that lie within each shard's run of the curve, and
+    ``across`` the digest, shard and rows of the group that crosses each run's end, if one does.
+    Such a group moves as a whole to the nearest shard that has room beside the groups inside
+    it; only where none has, it is split. Single documents fill up the shards.
+    """
+
+    def __init__(self, total: int, shards: int, inside: dict[int, int], across: list[tuple[str, int, int]]):
+        starts = [-(-total * s // shards) for s in range(shards + 1)]
+        free = [end - start - inside.get(s, 0) for s, (start, end) in enumerate(zip(starts, starts[1:]))]
+        self.inside = [inside.get(s, 0) for s in range(shards)]
+        self.inside_before = [sum(self.inside[:s]) for s in range(shards)]
+        self.moved: dict[str, tuple[int, int]] = {}
+        self.split: list[str] = []
+        for digest, home, rows in sorted(across, key=lambda group: (-group[2], group[1])):
+            room = [s for s in range(shards) if free[s] >= rows]
+            if room:
+                to = min(room, key=lambda s: (abs(s - home), s))
+                self.moved[digest] = to, starts[to + 1] - starts[to] - free[to]
+                free[to] -= rows
+            else:
+                self.split.append(digest)
+        self.singles_before = [sum(free[:s]) for s in range(shards)]
+        self.singles_from = [starts[s + 1] - starts[s] - free[s] for s in range(shards)]
+
+
 def sharded(docs: DataFrame, shards: int = 40, dimensions: tuple[str, ...] = ("source", "lang", "size")) -> DataFrame:
     """doc_id, size, text_crc32, curve, shard and slot of every document, and the dimensions.
 
-    ``size`` is the text's UTF-8 bytes plus 16. Documents are ordered by curve place, within a
-    cell by a hash of doc_id, and cut into runs whose row counts differ by one at most;
-    ``slot`` counts from 0 within a shard. Null texts have no bytes; null dimensions belong to
-    the lowest level. Repeated rows stand side by side.
+    ``size`` is the text's UTF-8 bytes plus 16. Row counts of shards differ by one at most, and
+    documents with equal texts share a shard, unless there are more of them than fit beside
+    the other groups of any shard. Texts are ordered by curve place, a group by the first of
+    its documents, and within a cell by a hash; ``slot`` counts from 0 within a shard, groups
+    first. Null texts have no bytes and equal empty ones; null dimensions belong to the
+    lowest level. Repeated rows stand side by side.
     """
     scratch = Scratch(docs.sparkSession, "shards")
     text = F.coalesce("text", F.lit(""))
     others = [c for c in dimensions if c != "size"]
     rows = scratch.save(docs.select("doc_id", *others, (F.octet_length(text) + 16).cast("long").alias("size"),
-                                    F.crc32(text).alias("text_crc32")), "rows")
+                                    F.crc32(text).alias("text_crc32"), F.md5(text).alias("digest")), "rows")
     cells = scratch.save(with_curve(rows, list(dimensions)).withColumns(
         {"_order": F.xxhash64("doc_id"), "_one": F.lit(1)}), "cells")
-    # One row per occupied cell of the grid, 4096 at most for three dimensions.
-    counts = cells.groupBy("curve").agg(F.count(F.lit(1)).alias("n"))
-    before = Window.orderBy("curve").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("curve", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_start"),
-                           F.sum("n").over(Window.partitionBy()).alias("_all"))
-    ordered = with_running_total(cells, "curve", "_order", ["doc_id", "text_crc32"], "_one", "_ahead")
-    return (ordered.join(F.broadcast(starts), "curve").withColumn("_place", F.col("_start") + F.col("_ahead"))
-            .withColumn("shard", F.expr(f"_place * {int(shards)} div _all").cast("int"))
-            .withColumn("slot", F.expr(f"_place - (shard * _all + {int(shards) - 1}) div {int(shards)}").cast("long"))
+    texts = scratch.save(cells.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min("curve").alias("curve")).withColumn(
+        "_order", F.xxhash64("digest")), "texts")
+    total = texts.agg(F.coalesce(F.sum("n"), F.lit(0))).head()[0]
+    placed = scratch.save(_with_place(texts, "n", "place").withColumn("home", F.expr(f"int(place * {int(shards)} div {total or 1})")), "places")
+    groups = placed.where("n > 1").withColumn(
+        "across", F.expr(f"place + n > ((home + 1) * {total}L + {int(shards) - 1}) div {int(shards)}"))
+    # One row for each shard, and at most one group that crosses its end.
+    inside = {r["home"]: r["n"] for r in groups.where("not across").groupBy("home").agg(F.sum("n").alias("n")).collect()}
+    plan = ShardPlan(total, shards, inside, [tuple(r) for r in groups.where("across").select("digest", "home", "n").collect()])
+
+    single = (F.col("n") == 1) | F.col("digest").isin(plan.split)
+    kinds = scratch.save(placed.withColumn("single", single).withColumn("singles", F.when(single, F.col("n")).otherwise(0)).withColumn(
+        "grouped", F.when(single | F.col("digest").isin([*plan.moved]), 0).otherwise(F.col("n"))), "kinds")
+    ahead = scratch.save(_with_place(kinds, "singles", "singles_ahead"), "singles")
+    units = _with_place(ahead, "grouped", "grouped_ahead").select("digest", "home", "single", "singles_ahead", "grouped_ahead")
+    # Within a group by a hash of doc_id, also where a third of all documents are equal.
+    ranked = with_running_total(cells, "digest", "_order", ["doc_id"], "_one", "_within").join(units, "digest")
+
+    of = lambda numbers, shard: F.get(F.array(*map(F.lit, numbers)), shard)
+    place = F.col("singles_ahead") + F.col("_within")
+    filled = sum(((place >= first).cast("int") for first in plan.singles_before[1:]), F.lit(0))
+    shard, slot = F.col("home"), F.col("grouped_ahead") - of(plan.inside_before, F.col("home")) + F.col("_within")
+    for digest, (to, first) in plan.moved.items():
+        moved = F.col("digest") == digest
+        shard, slot = F.when(moved, F.lit(to)).otherwise(shard), F.when(moved, first + F.col("_within")).otherwise(slot)
+    return (ranked.withColumn("_filled", filled)
+            .withColumn("shard", F.when(F.col("single"), F.col("_filled")).otherwise(shard).cast("int"))
+            .withColumn("slot", F.when(F.col("single"), place - of(plan.singles_before, F.col("_filled"))
+                                       + of(plan.singles_from, F.col("_filled"))).otherwise(slot).cast("long"))
             .select("doc_id", *others, "size", "text_crc32", "curve", "shard", "slot"))
 
 
-def write_shards(docs: DataFrame, path: str, **options) -> None:
-    """Write the documents as one folder of Parquet files per shard, each in curve order."""
-    places = sharded(docs, **options).groupBy("doc_id").agg(F.min(F.struct("shard", "slot")).alias("at")).select(
-        F.col("doc_id").alias("id"), "at.*")
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("key"))
-    (rows.join(places, F.col("key").eqNullSafe(F.col("id"))).select("row.*", "shard", "slot")
-     .repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").drop("slot")
-     .write.partitionBy("shard").parquet(path))
+def write_shards(docs: DataFrame, path: str, **options) -> str:
+    """Write the documents as one folder of Parquet files per shard, each by slot; returns the folders' column name.
+
+    That is ``shard``, or with a number after it where the documents have such a column.
+    """
+    names = {c.lower() for c in docs.columns}
+    column = next(c for c in chain(["shard"], (f"shard_{k}" for k in count(2))) if c not in names)
+    places = sharded(docs, **options).groupBy("doc_id").agg(F.min(F.struct("shard", "slot")).alias("at"))
+    rows = docs.select(F.struct("*").alias("row"))
+    (rows.join(places, F.col("row.doc_id").eqNullSafe(F.col("doc_id"))).repartitionByRange("at").sortWithinPartitions("at")
+     .select("row.*", F.col("at.shard").alias(column)).write.partitionBy(column).parquet(path))
+    return column
