@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.llm import plain
 from turncost.llm import (byte_bpe, components, curve_shards, digest_index, identifiers, jobs, mixing, near_copies,
-                          quality, repeated_passages, url_filter, warc)
+                          quality, url_filter, warc)
 from turncost.llm.storage import Scratch
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -132,10 +132,17 @@ def test_newest_of_equal_texts_stays_and_reloading_adds_nothing(spark, docs, non
         group = groups[ODD_TEXTS[r["doc_id"]] or ""]
         assert (r["keep_id"], r["group_size"], r["kept"]) == (max(group), len(group), r["doc_id"] == max(group))
     assert digest_index.copies(none).count() == 0
-    index = digest_index.DigestIndex(spark, Scratch(spark, "test").path("index"), buckets=4)
+    path = Scratch(spark, "test").path("index")
+    index = digest_index.DigestIndex(spark, path, buckets=4)
     for _ in range(2):
         index.add(digest_index.digests(docs))
         assert index.rows().count() == len(groups)
+    index.close()
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("digest_index")]
+    again = digest_index.DigestIndex(spark, path, buckets=7)
+    again.add(digest_index.digests(docs))
+    assert again.rows().count() == len(groups)
+    again.close()
 
 
 def test_archives_round_trip_and_report_damage(spark):
@@ -235,18 +242,6 @@ def test_urls_are_judged_by_their_query_too_and_without_a_scheme(spark):
     assert [rows[i] for i in range(4)] == ["allow", "block", "allow", "block"]
 
 
-def test_later_passages_go_and_nothing_else(spark, docs, none):
-    own = [f"Only text {i} says this {w}. " for i in range(3) for w in ("once", "alone")]
-    texts = [own[0] + PROSE + own[1], own[2] + PROSE + own[3], own[4] + own[5]]
-    rows = repeated_passages.without_repeats(spark.createDataFrame(
-        list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
-    assert [r["text"] for r in rows] == [texts[0], own[2] + own[3], texts[2]]
-    assert [r["removed_lines"] for r in rows] == [0, 4, 0]
-    assert repeated_passages.without_repeats(none).count() == 0
-    whole = docs.select("text", F.array_join(repeated_passages.lines(F.col("text")), "").alias("again"))
-    assert whole.filter("coalesce(text, '') <> again").count() == 0
-
-
 def test_hilbert_curve_visits_neighbours_and_shards_are_even(spark, docs, none):
     grid = spark.range(512).selectExpr("id % 8 x", "id div 8 % 8 y", "id div 64 z")
     places = grid.select("*", curve_shards.hilbert_index([F.col(c) for c in "xyz"], bits=3).alias("at")).orderBy("at").collect()

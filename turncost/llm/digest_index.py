@@ -8,25 +8,40 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turncost.llm.storage import Scratch
 
 
+# Digests in a bucket of an index over a whole table, and how many buckets it has at least.
+BUCKET_ROWS, LEAST_BUCKETS = 1_000_000, 32
+
+
 class DigestIndex:
     """The digests seen so far, each with the document that stays for it.
 
     ``path`` lies in shared storage and outlives the session; opening it again goes on with
-    what it holds. Adding the same rows twice changes nothing, so a failed load can be redone.
+    what it holds, in the buckets that it was made with. Adding the same rows twice changes
+    nothing, so a failed load can be redone. ``close`` takes it out of the session's catalog.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
         self._spark = spark
         self._table = "digest_index_" + hashlib.sha256(path.encode()).hexdigest()[:16]
+        layout = f"{path}/_layout"  # Spark doesn't take such a folder for data.
+        try:
+            buckets = spark.read.schema("buckets int").json(layout).head()[0]
+        except AnalysisException:
+            spark.createDataFrame([(int(buckets),)], "buckets int").coalesce(1).write.json(layout)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self._table} (digest BINARY, keep_id BIGINT) USING parquet "
                   f"CLUSTERED BY (digest) SORTED BY (digest) INTO {int(buckets)} BUCKETS LOCATION '{path}'")
 
+    def close(self) -> None:
+        """Remove the index's name from the catalog; its files stay."""
+        self._spark.sql(f"DROP TABLE IF EXISTS {self._table}")
+
     def rows(self) -> DataFrame:
         """digest and keep_id of everything indexed."""
         return self._spark.table(self._table)
@@ -52,13 +67,14 @@ def copies(docs: DataFrame, loads: int = 2) -> DataFrame:
     spark = docs.sparkSession
     scratch = Scratch(spark, "digests")
     found = scratch.save(digests(docs), "digests")
-    index = DigestIndex(spark, scratch.path("index"))
-    least, most = found.agg(F.min("doc_id"), F.max("doc_id")).head()
+    least, most, count = found.agg(F.min("doc_id"), F.max("doc_id"), F.count(F.lit(1))).head()
+    index = DigestIndex(spark, scratch.path("index"), buckets=max(LEAST_BUCKETS, -(-count // BUCKET_ROWS)))
     edges = [] if least is None else [most - (most - least + 1) * k // loads for k in range(loads)]
     for top, bottom in zip(edges, [*edges[1:], None], strict=False):
         index.add(found.filter((F.col("doc_id") <= top) & (F.lit(True) if bottom is None else F.col("doc_id") > bottom)))
     index.add(found.filter("doc_id IS NULL"))
     sizes = found.groupBy("digest").agg(F.count(F.lit(1)).alias("group_size"))
     groups = scratch.save(sizes.join(index.rows(), "digest"), "groups")
+    index.close()
     return found.join(groups, "digest").select(
         "doc_id", "digest", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"))

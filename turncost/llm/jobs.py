@@ -77,7 +77,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """The documents without later occurrences of repeated passages."""
-    return repeated_passages.without_repeats(read(spark, folder, "documents")).select(
+    return repeated_passages.without_repeats(read(spark, folder, "documents").select("doc_id", "text"), count="removed_lines").select(
         "doc_id", "removed_lines", F.length("text").cast("long").alias("chars"), "text")
 
 

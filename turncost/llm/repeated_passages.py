@@ -1,7 +1,9 @@
 """Repeated passages: later occurrences of three lines in a row.
 
-A line ends at a line break or at the end of a sentence, so a passage is found wherever it
-stands in a paragraph. Every three consecutive lines are hashed; hashes found more than
+A line ends at a line break, at the end of a sentence, or within one where a word's last
+letter and the next word's first are of certain kinds. These places depend on the words
+beside them alone, so a passage is cut into the same lines wherever it stands, also from
+the middle of a sentence to the middle of another. Every three consecutive lines are hashed; hashes found more than
 once in the corpus mark passages, of which the first occurrence stays.
 """
 
@@ -13,8 +15,11 @@ from pyspark.sql import functions as F
 from turncost.llm.storage import Scratch
 from turncost.llm.words import let
 
+# Ends of sentences in several scripts, and the letters between which a line ends: about once in eight words.
+ENDS = r".!?\u3002\uFF01\uFF1F\u0964\n"
+CUT = r"(?<=[dnrst\u0432\u043C\u0442\u0439\u044F])\x20(?=[a-e\u0430-\u0434])"
 # Together the matches are the whole text: lines with their ends and the white space after them.
-LINE = r"[^.!?\n]*+[.!?\n]++[\x20\x09-\x0D]*+|[^.!?\n]++"
+LINE = rf"(?:(?!{CUT})[^{ENDS}])*+(?:[{ENDS}]++[\x20\x09-\x0D]*+|{CUT})|[^{ENDS}]++"
 WINDOW = 3
 
 
@@ -42,14 +47,18 @@ def without(found: Column, starts: Column) -> Column:
                     F.array_join(F.slice(found, last + 1, F.greatest(F.size(found) - last, F.lit(0))), ""))
 
 
-def without_repeats(docs: DataFrame, least_chars: int = 40) -> DataFrame:
-    """The documents without later occurrences of repeated passages, and ``removed_lines``.
+def without_repeats(docs: DataFrame, least_chars: int = 40, count: str | None = None) -> DataFrame:
+    """The documents without later occurrences of repeated passages.
+
+    ``count`` names a new column for how many lines went; an old one of that name is an error.
 
     Occurrences count in order of doc_id (null first) and place in the text. All columns stay;
     ``n_chars``, if there, follows the text where lines went. Texts of fewer than three lines
     and passages shorter than ``least_chars`` are left alone; null texts stay null. Rows
     repeated with one doc_id and text are one document: they lose the same lines.
     """
+    if count in docs.columns:
+        raise ValueError(f"the documents already have a column {count}")
     # All joins are sort-merge joins: what they meet grows with the corpus, so a broadcast that
     # suits a small one says nothing about the next.
     scratch = Scratch(docs.sparkSession, "passages")
@@ -78,5 +87,6 @@ def without_repeats(docs: DataFrame, least_chars: int = 40) -> DataFrame:
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.when(F.col("cut").isNull(), F.col("row.n_chars")).otherwise(
             F.length("cut.text").cast(docs.schema["n_chars"].dataType)))
-    return result.select(row.withField("removed_lines", F.coalesce("cut.lines", F.lit(0)).cast("long")).alias("row")
-                         ).select("row.*")
+    if count is not None:
+        row = row.withField(count, F.coalesce("cut.lines", F.lit(0)).cast("long"))
+    return result.select(row.alias("row")).select("row.*")
