@@ -11,9 +11,10 @@ from turncost.llm import repeated_passages
 
 def without_repeats(rows, least_chars=40):
     """The texts by id after every window of three lines that stood earlier has gone."""
+    pattern = repeated_passages.line_pattern(repeated_passages.ENDS + repeated_passages.OTHER_ENDS)
     seen, kept = set(), {}
     for doc_id, text in sorted(rows, key=lambda r: r[0]):
-        lines = re.findall(repeated_passages.LINE, text or "")
+        lines = re.findall(pattern, text or "")
         bare = [x.strip(" \t\r\n") for x in lines]
         gone = set()
         for k in range(len(lines) - 2):

@@ -52,6 +52,9 @@ def test_quality_counts_equal_plain_python(docs, none):
     more = docs.unionByName(docs.limit(1).withColumns({"doc_id": F.lit(99).cast("long"), "text": F.lit(story)}))
     assert [r["text"] for r in quality.kept(more).filter("doc_id = 99").collect()] == [story]
     assert quality.kept(more).columns == docs.columns
+    short = [f"{story}\n{PROSE}\n{PROSE}", "\n".join([story] * 3)]  # Three lines, of which one or two repeat.
+    ratios = quality.judged(docs.sparkSession.createDataFrame(list(enumerate(short)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["dup_line_ratio"] for r in ratios.collect()} == {0: 0.25, 1: 0.5}
 
 
 def test_identifiers_equal_plain_python(docs, none):

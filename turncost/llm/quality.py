@@ -46,6 +46,8 @@ RULES = (
     Rule("stop_word_ratio", least=0.06),
     Rule("dup_line_ratio", most=0.3),
 )
+# Texts count as having this many lines at least, so that one repeated line in a short text is no fault.
+LEAST_LINES = 4
 
 
 def _repeated_window_words(found: Column, width: int = 3) -> Column:
@@ -96,7 +98,7 @@ def features(docs: DataFrame) -> DataFrame:
         "symbols_per_word": F.col("n_symbols") / per_word,
         "marks_per_word": F.col("n_marks") / per_word,
         "stop_word_ratio": F.col("n_stop_words") / per_word,
-        "dup_line_ratio": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
+        "dup_line_ratio": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(LEAST_LINES)),
     })
 
 

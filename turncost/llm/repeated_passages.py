@@ -3,29 +3,39 @@
 A line ends at a line break, at the end of a sentence, or within one where a word's last
 letter and the next word's first are of certain kinds. These places depend on the words
 beside them alone, so a passage is cut into the same lines wherever it stands, also from
-the middle of a sentence to the middle of another. Every three consecutive lines are hashed; hashes found more than
-once in the corpus mark passages, of which the first occurrence stays.
+the middle of a sentence to the middle of another. Every three consecutive lines are hashed;
+hashes found more than once in the corpus mark passages, of which the first occurrence stays.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turncost.llm.storage import Scratch
 from turncost.llm.words import let
 
-# Ends of sentences in several scripts, and the letters between which a line ends: about once in eight words.
-ENDS = r".!?\u3002\uFF01\uFF1F\u0964\n"
-CUT = r"(?<=[dnrst\u0432\u043C\u0442\u0439\u044F])\x20(?=[a-e\u0430-\u0434])"
-# Together the matches are the whole text: lines with their ends and the white space after them.
-LINE = rf"(?:(?!{CUT})[^{ENDS}])*+(?:[{ENDS}]++[\x20\x09-\x0D]*+|{CUT})|[^{ENDS}]++"
+# Ends of sentences, and the letters between which a line ends: about once in eight words.
+ENDS, OTHER_ENDS = r".!?\n", "\u3002\uFF01\uFF1F\u0964"
+LAST, NEXT = "[dnrst\u0432\u043C\u0442\u0439\u044F]", "[a-e\u0430-\u0434]"
 WINDOW = 3
 
 
+def line_pattern(ends: str) -> str:
+    """What finds lines: together its matches are the whole text, with the ends of lines and the white space after them."""
+    within = rf"(?:[^{ends}\x20]*+\x20(?:(?!{NEXT})|(?<!{LAST}\x20)))*+[^{ends}\x20]*+"
+    return rf"{within}(?:[{ends}]++[\x20\x09-\x0D]*+|\x20)|[^{ends}]++"
+
+
 def lines(text: Column) -> Column:
     """A text's lines, which joined give the text again."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(LINE), F.lit(0))
+    text = F.coalesce(text, F.lit(""))
+    found = lambda ends: F.regexp_extract_all(text, F.lit(line_pattern(ends)), F.lit(0))
+    # Classes with characters beyond ASCII take ten times as long, so only texts that have such ends pay for them.
+    return F.when(reduce(or_, (text.contains(end) for end in OTHER_ENDS)), found(ENDS + OTHER_ENDS)).otherwise(found(ENDS))
 
 
 def windows(text: Column, least_chars: int) -> Column:
