@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turncost.functions.geo import running_sum, segment_lengths
+from turncost.functions.geo import haversine_m, project_on_segment, running_sum, segment_lengths, segment_numbers
 from turncost.plans.sizing import broadcast_if_small, fits_broadcast
 from turncost.session import checkpoint_root
 
@@ -34,6 +34,15 @@ def _interpolate(pts: str, seg: str, cum: str, idx: str, remaining: str) -> Colu
                     (a["lat"] + f * (b["lat"] - a["lat"])).alias("lat"))
 
 
+def _onward(net: DataFrame) -> DataFrame:
+    """Every link as the next one of a walk downstream (``c_dir`` 1) and upstream (-1)."""
+    fwd = net.select(F.lit(1).alias("c_dir"), F.col("link_id").alias("c_link"), F.col("from_node").alias("c_near"),
+                     F.col("to_node").alias("c_far"), F.col("shape").alias("c_pts"))
+    back = net.select(F.lit(-1).alias("c_dir"), F.col("link_id").alias("c_link"), F.col("to_node").alias("c_near"),
+                      F.col("from_node").alias("c_far"), F.reverse("shape").alias("c_pts"))
+    return broadcast_if_small(fwd.unionByName(back))
+
+
 def offset_along_network(links: DataFrame, distance_m: float, max_hops: int = 16,
                          start_links: DataFrame | None = None) -> DataFrame:
     """Every path from a link's start (s > 0) or end (s < 0) that goes |s| metres along the roads.
@@ -73,11 +82,7 @@ def offsets_from(links: DataFrame, starts: DataFrame, max_hops: int = 16, keep_d
         F.when(down, F.col("to_node")).otherwise(F.col("from_node")).alias("node"),
         F.abs(F.col("distance_m")).cast("double").alias("remaining"),
     ).checkpoint(eager=True)
-    fwd = net.select(F.lit(1).alias("c_dir"), F.col("link_id").alias("c_link"), F.col("from_node").alias("c_near"),
-                     F.col("to_node").alias("c_far"), F.col("shape").alias("c_pts"))
-    back = net.select(F.lit(-1).alias("c_dir"), F.col("link_id").alias("c_link"), F.col("to_node").alias("c_near"),
-                      F.col("from_node").alias("c_far"), F.reverse("shape").alias("c_pts"))
-    candidates = broadcast_if_small(fwd.unionByName(back))
+    candidates = _onward(net)
     out_cols = ["start_link", "distance_m", "path", "link_id", "lon", "lat", "reached"]
     finished: list[DataFrame] = []
     for hop in range(1, max_hops + 1):
@@ -116,6 +121,100 @@ def offsets_from(links: DataFrame, starts: DataFrame, max_hops: int = 16, keep_d
     return result.select("start_link", dist.alias("distance_m"), *out_cols[2:])
 
 
+def _total(lengths: Column) -> Column:
+    return F.aggregate(lengths, F.lit(0.0), lambda total, x: total + x)
+
+
+def ways_beyond(links: DataFrame, starts: DataFrame, limit_m: float, max_hops: int = 16) -> DataFrame:
+    """The ways on from both ends of each start link, as far as ``limit_m`` metres past that end.
+
+    One row per start link, direction (``dir`` 1 downstream, -1 upstream) and way: ``path``
+    with the start link first, its last link ``link_id`` with vertices ``pts`` in walking
+    order, and the metres past the start link at which that link begins and ends, ``enter_m``
+    and ``leave_m``. Where a way ends early, at a dead end or the hop limit, another row with
+    ``open`` false covers all metres from there on. No way visits a node twice.
+    """
+    checkpoint_root(links.sparkSession)
+    net = links.select("link_id", "from_node", "to_node", "shape")
+    candidates = _onward(net)
+    ends = starts.select("link_id").distinct().join(net, "link_id")
+    columns = ["start_link", "dir", "path", "link_id", "pts", "enter_m", "leave_m"]
+
+    def from_end(direction: int, node: str, pts: Column) -> DataFrame:
+        return ends.select(F.col("link_id").alias("start_link"), F.lit(direction).alias("dir"), F.array("link_id").alias("path"),
+                           "link_id", pts.alias("pts"), F.lit(0.0).alias("enter_m"), F.lit(0.0).alias("leave_m"),
+                           F.col(node).alias("node"), F.array("from_node", "to_node").alias("visited"))
+
+    frontier = from_end(1, "to_node", F.col("shape")).unionByName(from_end(-1, "from_node", F.reverse("shape")))
+    frontier = frontier.checkpoint(eager=True)
+    found: list[DataFrame] = []
+    for hop in range(1, max_hops + 1):
+        short = frontier.where(F.col("leave_m") < limit_m)
+        step = short.join(candidates, (short["dir"] == candidates["c_dir"]) & (short["node"] == candidates["c_near"])
+                          & ~F.array_contains(short["visited"], candidates["c_far"]) & F.lit(hop < max_hops), "left")
+        found.append(step.where(F.col("c_link").isNull()).withColumns(
+            {"enter_m": F.col("leave_m"), "leave_m": F.lit(float("inf"))}).select(*columns, F.lit(False).alias("open")))
+        frontier = step.where(F.col("c_link").isNotNull()).select(
+            "start_link", "dir", F.concat("path", F.array("c_link")).alias("path"), F.col("c_link").alias("link_id"),
+            F.col("c_pts").alias("pts"), F.col("leave_m").alias("enter_m"),
+            (F.col("leave_m") + _total(segment_lengths(F.col("c_pts")))).alias("leave_m"), F.col("c_far").alias("node"),
+            F.concat("visited", F.array("c_far")).alias("visited")).checkpoint(eager=True)
+        if frontier.isEmpty():
+            break
+        found.append(frontier.select(*columns, F.lit(True).alias("open")))
+    ways = found[0]
+    for more in found[1:]:
+        ways = ways.unionByName(more)
+    return ways
+
+
+def offsets_from_points(links: DataFrame, points: DataFrame, distances_m: tuple[float, ...] = (-50.0, 50.0),
+                        max_hops: int = 16) -> DataFrame:
+    """Every path that goes a signed distance along the roads from points on or beside links.
+
+    ``points`` has ``link_id``, ``lon`` and ``lat``. Each distinct point starts at the nearest
+    place on its link (of equally near ones, the first in driving order); points whose link is
+    missing give no rows. The rules and results are those of ``offset_along_network``, measured
+    from that place. The roads are walked once per link, and all points on it share the walk.
+    """
+    def placed(i: Column) -> Column:
+        a, b = F.get("shape", i - 1), F.get("shape", i)
+        at = project_on_segment(F.struct(F.col("start_lon").alias("lon"), F.col("start_lat").alias("lat")), a, b)
+        off_m = haversine_m(F.col("start_lon"), F.col("start_lat"), at["lon"], at["lat"], None)
+        along_m = _total(F.slice("lengths", 1, i - 1)) + haversine_m(a["lon"], a["lat"], at["lon"], at["lat"], None)
+        return F.struct(off_m.alias("off_m"), i.alias("i"), along_m.alias("along_m"))
+
+    roads = broadcast_if_small(links.select(F.col("link_id").alias("start_link"), "shape",
+                                            segment_lengths(F.col("shape")).alias("lengths")))
+    key = ["start_link", "start_lon", "start_lat", "distance_m"]
+    starts = points.select(F.col("link_id").alias("start_link"), F.col("lon").alias("start_lon"),
+                           F.col("lat").alias("start_lat")).distinct().join(roads, "start_link")
+    along_m = F.coalesce(F.array_min(F.transform(segment_numbers(F.col("shape")), placed))["along_m"], F.lit(0.0))
+    starts = starts.select("*", along_m.alias("along_m"), _total(F.col("lengths")).alias("length_m")).select(
+        "*", F.explode(F.array(*[F.lit(float(d)) for d in distances_m])).alias("distance_m"))
+    down = F.col("distance_m") > 0
+    own_m = F.when(down, F.col("length_m") - F.col("along_m")).otherwise(F.col("along_m"))
+    starts = starts.withColumn("beyond_m", F.abs("distance_m") - own_m)
+
+    inside = starts.where("beyond_m <= 0").select(
+        *key, F.array("start_link").alias("path"), F.col("start_link").alias("link_id"), F.col("shape").alias("pts"),
+        (F.col("along_m") + F.col("distance_m")).alias("rest_m"), F.lit(True).alias("reached"))
+    ways = ways_beyond(links, links.select("link_id"), max(abs(d) for d in distances_m), max_hops)
+    ways = broadcast_if_small(ways.withColumnRenamed("start_link", "way_start").checkpoint(eager=True))
+    after = starts.where("beyond_m > 0").select(*key, "beyond_m", F.when(down, 1).otherwise(-1).alias("side"))
+    after = after.join(ways, (F.col("start_link") == F.col("way_start")) & (F.col("side") == F.col("dir"))
+                       & (F.col("beyond_m") > F.col("enter_m")) & (F.col("beyond_m") <= F.col("leave_m"))).select(
+        *key, "path", "link_id", "pts", (F.col("beyond_m") - F.col("enter_m")).alias("rest_m"), F.col("open").alias("reached"))
+
+    both = inside.unionByName(after)
+    # A place beyond the last vertex by no more than rounding is that vertex.
+    located = both.select("*", *(v.alias("_" + k) for k, v in _locate(F.col("pts"), F.col("rest_m")).items()))
+    exact = F.when(F.col("reached") & (F.col("_idx") > 0), _interpolate("pts", "_seg", "_cum", "_idx", "rest_m"))
+    return located.withColumn("at", F.coalesce(exact, F.try_element_at("pts", F.lit(-1)))).select(
+        "start_link", "start_lon", "start_lat", F.col("distance_m").cast("int").alias("distance_m"), "path", "link_id",
+        "at.lon", "at.lat", "reached")
+
+
 def best_gate(offsets: DataFrame) -> DataFrame:
     """Per start link and distance, the reached point of the path whose link-id list sorts first."""
     return (offsets.where("reached")
