@@ -93,3 +93,34 @@ def coverage_gaps(history: DataFrame, hourly: DataFrame, moves: DataFrame) -> Da
                 .select(F.lit("unstored").alias("gap"), *COST_KEY,
                         F.lit(None).cast("double").alias("stored_cost_s"), "passages_n"))
     return unobserved.unionByName(unstored)
+
+
+def signal_effect(passages: DataFrame, signals: DataFrame) -> DataFrame:
+    """Per hour of day, number and mean cost of passages with and without lights, and the difference of the means.
+
+    ``signals`` has the ``signal`` of each movement, '1' for lights; passages of other movements are left out.
+    """
+    timed = valid_passages(passages).where("hour_of_day is not null").join(signals, ["intersection_id", "in_link", "out_link"])
+    lit, unlit = (F.when(F.col("signal") == value, F.col("cost_s")) for value in ("1", "0"))
+    return timed.groupBy("hour_of_day").agg(
+        F.count(lit).alias("signal_n"), F.avg(lit).alias("signal_mean_s"), F.count(unlit).alias("no_signal_n"),
+        F.avg(unlit).alias("no_signal_mean_s"), (F.avg(lit) - F.avg(unlit)).alias("effect_s"))
+
+
+def backtest_weights(passages: DataFrame, history: DataFrame, test_from_s: int, weights_pct: tuple[int, ...]) -> DataFrame:
+    """Error of predicting passages from ``test_from_s`` on (epoch seconds) by stored costs blended with earlier means.
+
+    One row per weight of the new mean, in percent: ``passages_n``, ``mae_s`` and ``rmse_s`` over the later passages
+    whose movement and hour have a stored cost. Where no earlier passage gives a mean, the stored cost predicts alone.
+    """
+    timed = valid_passages(passages).where("gps_ts is not null").checkpoint(eager=True)
+    means = hourly_costs(timed.where(F.col("gps_ts") < test_from_s)).select(*PAIR_HOUR, "mean_cost_s")
+    stored = history.where("cost_s is not null").select(*COST_KEY, F.col("cost_s").alias("stored_s"))
+    known = stored.join(means, PAIR_HOUR, "left").select(*COST_KEY, "stored_s", F.coalesce("mean_cost_s", "stored_s").alias("mean_s"))
+    tested = timed.where(F.col("gps_ts") >= test_from_s).join(known, COST_KEY)
+    missed = {w: F.col("stored_s") * (1 - w / 100) + F.col("mean_s") * (w / 100) - F.col("cost_s") for w in weights_pct}
+    errors = tested.agg(F.count(F.lit(1)).alias("passages_n"), *(F.struct(
+        F.lit(w).alias("weight_pct"), F.avg(F.abs(e)).alias("mae_s"), F.sqrt(F.avg(e * e)).alias("rmse_s")).alias(f"w{w}")
+        for w, e in missed.items()))
+    rows = errors.select("passages_n", F.explode(F.array(*(f"w{w}" for w in weights_pct))).alias("w"))
+    return rows.select("w.weight_pct", "passages_n", "w.mae_s", "w.rmse_s")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turncost import schemas
+from turncost.operators.quality import latest_delivery
 
 _INT_RX = r"^[0-9]+$"
 
@@ -105,6 +106,49 @@ def movements(crossings: DataFrame) -> DataFrame:
             .select("intersection_id", "in_link", "a.in_lon", "a.in_lat", "out_link", "a.out_lon", "a.out_lat"))
 
 
+def driven_turns(trips: DataFrame, links: DataFrame) -> DataFrame:
+    """Turns between successive links of the network that meet: ``in_link``, ``out_link``, ``node_id``, ``trips_n``.
+
+    Each distinct trip counts once for a turn, however often it makes it.
+    """
+    latest = latest_delivery(trips.select("trip_id", "loaded_at", "roadid"), ["roadid"]).where("roadid is not null")
+    ids = F.transform(F.split("roadid", ","), lambda text: F.trim(text).try_cast("bigint"))
+    turns = latest.select(ids.alias("ids")).select(F.explode(_successive(F.col("ids"))).alias("turn"))
+    counted = turns.groupBy("turn.in_link", "turn.out_link").agg(F.count(F.lit(1)).alias("trips_n"))
+    arriving = links.select(F.col("link_id").alias("in_link"), F.col("to_node").alias("node_id"))
+    leaving = links.select(F.col("link_id").alias("out_link"), F.col("from_node").alias("node_id"))
+    return counted.join(arriving, "in_link").join(leaving, ["out_link", "node_id"]).select("in_link", "out_link", "node_id", "trips_n")
+
+
+def _successive(ids: Column) -> Column:
+    """The distinct pairs of neighbours in an array of link ids."""
+    pairs = F.transform(ids, lambda link, i: F.struct(F.get(ids, i - 1).alias("in_link"), link.alias("out_link")))
+    return F.array_distinct(F.slice(pairs, 2, F.greatest(F.size(ids) - 1, F.lit(0))))
+
+
+def undefined_turns(crossings: DataFrame, trips: DataFrame, links: DataFrame) -> DataFrame:
+    """``driven_turns`` that no good crossing line defines, with the intersection they probably belong to.
+
+    A line defines the turns between its successive links and the one from its first to its
+    last. ``intersection_id`` is the smallest id among lines that enter at the turn's node.
+    """
+    lines = good_crossings(crossings).select("intersection_id", F.col("links.link_id").alias("ids"))
+    whole = F.array(F.struct(F.get("ids", F.lit(0)).alias("in_link"), F.try_element_at("ids", F.lit(-1)).alias("out_link")))
+    defined = lines.select(F.explode(F.array_union(_successive(F.col("ids")), whole)).alias("turn")).select("turn.*").distinct()
+    entered = (lines.select("intersection_id", F.get("ids", F.lit(0)).alias("link_id")).join(links, "link_id")
+               .groupBy(F.col("to_node").alias("node_id")).agg(F.min("intersection_id").alias("intersection_id")))
+    return driven_turns(trips, links).join(defined, ["in_link", "out_link"], "left_anti").join(entered, "node_id", "left").select(
+        "in_link", "out_link", "node_id", "trips_n", "intersection_id")
+
+
+def movement_signals(crossings: DataFrame) -> DataFrame:
+    """Whether each movement has lights: ``signal`` '1' if any of its good lines says so, else '0'; others are left out."""
+    signal = F.trim("signal")
+    return good_crossings(crossings).where(signal.isin("0", "1")).groupBy(
+        "intersection_id", F.get("links", F.lit(0))["link_id"].alias("in_link"),
+        F.try_element_at("links", F.lit(-1))["link_id"].alias("out_link")).agg(F.max(signal).alias("signal"))
+
+
 def read_crossings(spark, path: str) -> DataFrame:
     """Load a folder of crossing text files (S1) and parse them."""
     return parse_crossings(spark.read.text(path), "value")

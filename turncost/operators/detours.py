@@ -51,6 +51,13 @@ def driven_routes(trips: DataFrame, links: DataFrame, turns: DataFrame, speed_km
         F.sum(seconds).alias("driven_s"), F.bool_and(seconds.isNotNull()).alias("whole")).where("whole").drop("whole")
 
 
+def _next_links(reached: DataFrame, turns: DataFrame) -> DataFrame:
+    """One link further from every link reached, where that stays under the start's limit."""
+    time_s = F.col("time_s") + F.col("drive_s") + F.coalesce(F.try_element_at("turn_s", F.col("hour")), F.lit(0.0))
+    return reached.withColumnRenamed("link_id", "came_from").join(turns, "came_from").select(
+        "origin", "hour", "link_id", "limit_s", time_s.alias("time_s")).where("time_s < limit_s")
+
+
 def fastest_within(starts: DataFrame, turns: DataFrame) -> DataFrame:
     """Least seconds from each start to every link that can be reached in under its ``limit_s``.
 
@@ -60,10 +67,9 @@ def fastest_within(starts: DataFrame, turns: DataFrame) -> DataFrame:
     key = ["origin", "hour", "link_id"]
     seen = frontier = starts.withColumn("link_id", F.col("origin")).select(*key, "limit_s", "time_s").checkpoint(eager=True)
     while not frontier.isEmpty():
-        came = frontier.withColumnRenamed("link_id", "came_from")
-        time_s = F.col("time_s") + F.col("drive_s") + F.coalesce(F.try_element_at("turn_s", F.col("hour")), F.lit(0.0))
-        reached = (came.join(turns, "came_from").select(*key, "limit_s", time_s.alias("time_s"))
-                   .where("time_s < limit_s").groupBy(*key, "limit_s").agg(F.min("time_s").alias("time_s")))
+        # Two links a round halve the number of rounds, each of which rewrites what was seen.
+        near = _next_links(frontier, turns)
+        reached = near.unionByName(_next_links(near, turns)).groupBy(*key, "limit_s").agg(F.min("time_s").alias("time_s"))
         old = seen.select(*key, F.col("time_s").alias("old_s"))
         frontier = reached.join(old, key, "left").where("old_s is null or time_s < old_s - 1e-9").drop("old_s").checkpoint(eager=True)
         seen = seen.join(frontier, key, "left_anti").unionByName(frontier).checkpoint(eager=True)

@@ -35,9 +35,11 @@ def track_expr(matgps: Column) -> Column:
     document is parsed once; repeated keys are dropped by one left fold that carries the
     ids seen so far, so no part of the parse is evaluated twice.
     """
-    # Inside another object, text after the document makes the whole invalid.
-    inside = F.concat(F.lit('{"track":'), matgps, F.lit("}"))
-    entries = F.map_entries(F.from_json(inside, "track map<string,string>")["track"])
+    # In an array, text after the object is either invalid or a second element.
+    listed = F.from_json(F.concat(F.lit("["), matgps, F.lit("]")), "array<map<string,string>>")
+    none = F.struct(F.lit(0).alias("n"), F.lit(None).cast("map<string,string>").alias("track"))
+    entries = F.map_entries(F.aggregate(listed, none, lambda acc, track: F.struct((acc["n"] + 1).alias("n"), track.alias("track")),
+                                        lambda acc: F.when(acc["n"] == 1, acc["track"])))
     keyed = F.transform(entries, lambda e: F.struct(F.trim(e["key"]).try_cast("bigint").alias("link_id"),
                                                     e["value"].alias("value")))
     empty = F.struct(F.array().cast("array<bigint>").alias("seen"),
@@ -112,16 +114,16 @@ def match_ends(ends: DataFrame, moves: DataFrame, keep: list[str] | None = None,
     # explode_outer plus a filter on the generated column: a filter on ``ends`` itself
     # (explicit, or the one Spark infers for explode) would be pushed below the scan-side
     # exchange and repeat the whole decode there.
-    legs = ends.select(*keep, "ends", F.explode_outer("ends").alias("leg")).where(F.col("leg").isNotNull())
+    # The exits are laid out once for each trip, not for each of its links.
+    laid_out = ends.select(*keep, "ends", F.col("ends.link_id").alias("exit_links"), F.col("ends.first_fix").alias("exit_fixes"))
+    legs = laid_out.select(*keep, "exit_links", "exit_fixes", F.explode_outer("ends").alias("leg")).where(F.col("leg").isNotNull())
     legs = legs.select(*keep, F.col("leg.link_id").alias("in_link"), F.col("leg.last_fix").alias("entry_fix"),
-                       F.transform("ends", lambda e: F.struct(e["link_id"].alias("link_id"),
-                                                              e["first_fix"].alias("first_fix"))).alias("exits"))
+                       "exit_links", "exit_fixes")
     right = F.broadcast(moves) if broadcast_moves else moves
     j = legs.join(right, "in_link")
-    exit_leg = F.try_element_at(F.filter("exits", lambda e: e["link_id"] == F.col("out_link")), F.lit(1))
-    j = j.withColumn("_exit", exit_leg).where(F.col("_exit").isNotNull())
+    j = j.withColumn("_exit", F.array_position("exit_links", F.col("out_link")).cast("int")).where(F.col("_exit") > 0)
     move_cols = [c for c in moves.columns if c != "in_link"]
-    return j.select(*keep, "in_link", *move_cols, "entry_fix", F.col("_exit.first_fix").alias("exit_fix"))
+    return j.select(*keep, "in_link", *move_cols, "entry_fix", F.get("exit_fixes", F.col("_exit") - 1).alias("exit_fix"))
 
 
 def match_movements(trips: DataFrame, moves: DataFrame, keep: list[str] | None = None,

@@ -7,6 +7,7 @@ folder, loads the given ``turn_costs`` into it, runs, and returns what it reads
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,13 @@ def turn_cost_daily_run(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(wh.qualified("turn_costs"))
 
 
+def blend_weight_backtest(spark: SparkSession, folder: str, test_from: str = "2026-03-22T16:00:00+00:00") -> DataFrame:
+    """How well each blend of stored costs and the means before ``test_from`` predicts the passages after it."""
+    lines, trips, links, stored = _inputs(spark, folder)
+    start = int(datetime.fromisoformat(test_from).timestamp())
+    return C.backtest_weights(P.passages(lines, trips, links), stored, start, tuple(range(0, 101, 10)))
+
+
 def turn_cost_refresh(spark: SparkSession, folder: str, insert_new: bool = False) -> DataFrame:
     """Blend this run's hourly means 50/50 into the stored costs and publish the new version."""
     lines, trips, links, stored = _inputs(spark, folder)

@@ -13,8 +13,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from turncost.operators import costs as C
-from turncost.operators.crossings import movements, parse_crossings
-from turncost.operators.network import movement_gates, offset_along_network
+from turncost.operators.crossings import movement_signals, movements, parse_crossings, undefined_turns
+from turncost.operators.network import movement_gates, offset_along_network, offsets_from_points
 from turncost.operators.passages import gate_detail_columns
 from turncost.operators.tracks import entry_exit_columns, match_movements, track_fixes, trips_mentioning
 from turncost.plans import passages as P
@@ -85,6 +85,11 @@ def trips_mentioning_links(spark: SparkSession, folder: str, a: int | None = Non
     return trips_mentioning(_in(spark, folder, "trips"), a, b)
 
 
+def driven_turns_without_crossing(spark: SparkSession, folder: str) -> DataFrame:
+    """Turns that trips make but no crossing line defines, to extend the crossing lines where traffic needs costs."""
+    return undefined_turns(crossing_ingest(spark, folder), _in(spark, folder, "trips"), _in(spark, folder, "road_links"))
+
+
 # ---- network ----------------------------------------------------------------------------
 
 def network_offset(spark: SparkSession, folder: str, distances=(-50, 50), max_hops: int = 16) -> DataFrame:
@@ -97,6 +102,12 @@ def network_offset(spark: SparkSession, folder: str, distances=(-50, 50), max_ho
     return out
 
 
+def network_offset_points(spark: SparkSession, folder: str, distances=(-50, 50), max_hops: int = 16) -> DataFrame:
+    """Every path a signed distance along the network from each place where a trip was seen, for each distance."""
+    seen = track_fixes(_in(spark, folder, "trips")).where("lon is not null and lat is not null")
+    return offsets_from_points(_in(spark, folder, "road_links"), seen, distances, max_hops)
+
+
 def movement_gates_job(spark: SparkSession, folder: str, gate_m: float = 50.0) -> DataFrame:
     """Entry and exit gate of every movement."""
     return movement_gates(_moves(spark, folder), _in(spark, folder, "road_links"), gate_m)
@@ -138,6 +149,11 @@ def weekday_hour_costs(spark: SparkSession, folder: str) -> DataFrame:
     return C.hourly_costs(p, ["in_link", "out_link", "day_kind", "hour_of_day"])
 
 
+def intersection_signal_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean valid passage cost with and without traffic lights per UTC hour."""
+    return C.signal_effect(_passages(spark, folder), movement_signals(crossing_ingest(spark, folder)))
+
+
 def _movement_means(p: DataFrame) -> DataFrame:
     return (C.valid_passages(p).groupBy(*MOVE_KEY)
             .agg(F.count(F.lit(1)).alias("passages_n"), F.avg("cost_s").alias("mean_cost_s")))
@@ -300,6 +316,22 @@ FROM anchors
 """
 MOVEMENTS_SQL = MOVEMENTS_CTES + MOVEMENTS_SELECT
 
+# Expected-result SQL (DuckDB dialect): turns of distinct trips that no good crossing line defines.
+DRIVEN_TURNS_WITHOUT_CROSSING_SQL = MOVEMENTS_CTES + """,
+ids AS (SELECT intersection_id, list_transform(toks, lambda t: CAST(string_split(t, ':')[1] AS BIGINT)) AS ids FROM ok),
+defined AS (SELECT ids[i] AS a, ids[i + 1] AS b FROM (SELECT ids, unnest(range(1, len(ids))) AS i FROM ids)
+            UNION SELECT ids[1], ids[-1] FROM ids),
+latest AS (SELECT trip_id, list_transform(string_split(roadid, ','), lambda x: TRY_CAST(trim(x) AS BIGINT)) AS ids FROM (
+             SELECT * FROM trips QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY loaded_at DESC, roadid DESC NULLS LAST) = 1)),
+driven AS (SELECT DISTINCT trip_id, ids[i] AS a, ids[i + 1] AS b FROM (SELECT trip_id, ids, unnest(range(1, len(ids))) AS i FROM latest)),
+entered AS (SELECT l.to_node AS node_id, min(intersection_id) AS intersection_id FROM ids JOIN road_links l ON l.link_id = ids[1] GROUP BY 1)
+SELECT a AS in_link, b AS out_link, f.to_node AS node_id, count(*) AS trips_n, any_value(e.intersection_id) AS intersection_id
+FROM driven JOIN road_links f ON f.link_id = a JOIN road_links g ON g.link_id = b AND g.from_node = f.to_node
+LEFT JOIN entered e ON e.node_id = f.to_node
+WHERE NOT EXISTS (SELECT 1 FROM defined d WHERE d.a = driven.a AND d.b = driven.b)
+GROUP BY 1, 2, 3
+"""
+
 # Expected-result SQL (DuckDB dialect) for every crossing line, parsed or set aside.
 CROSSING_INGEST_SQL = r"""
 WITH l AS (SELECT line AS raw, regexp_replace(line, '\s+$', '') AS s FROM crossing_lines),

@@ -267,3 +267,31 @@ SELECT in_link, out_link, CAST(make_timestamp(gps_ts * 1000000) AS DATE) AS day,
        avg(cost_s) AS mean_cost_s, count(*) AS passages_n
 FROM {_VALID} GROUP BY ALL
 """
+
+INTERSECTION_SIGNAL_EFFECT_SQL = passage_sql() + """,
+lines AS (SELECT string_split(regexp_replace(line, '\\s+$', ''), '->')[2] AS signal, CAST(id AS BIGINT) AS intersection_id, toks
+          FROM (SELECT line, string_split(regexp_replace(line, '\\s+$', ''), '->')[1] AS id,
+                       string_split(string_split(regexp_replace(line, '\\s+$', ''), '->')[3], ' ') AS toks FROM crossing_lines)
+          WHERE (TRY_CAST(id AS BIGINT), toks) IN (SELECT (intersection_id, toks) FROM ok)),
+lights AS (SELECT intersection_id, CAST(string_split(toks[1], ':')[1] AS BIGINT) AS in_link,
+                  CAST(string_split(toks[-1], ':')[1] AS BIGINT) AS out_link, max(trim(signal)) AS signal
+           FROM lines WHERE trim(signal) IN ('0', '1') GROUP BY ALL)
+SELECT hour_of_day, count(*) FILTER (signal = '1') AS signal_n, avg(cost_s) FILTER (signal = '1') AS signal_mean_s,
+       count(*) FILTER (signal = '0') AS no_signal_n, avg(cost_s) FILTER (signal = '0') AS no_signal_mean_s,
+       avg(cost_s) FILTER (signal = '1') - avg(cost_s) FILTER (signal = '0') AS effect_s
+FROM passages JOIN lights USING (intersection_id, in_link, out_link)
+WHERE cost_s IS NOT NULL AND hour_of_day IS NOT NULL GROUP BY hour_of_day
+"""
+
+BLEND_WEIGHT_BACKTEST_SQL = passage_sql() + """,
+timed AS (SELECT *, gps_ts >= epoch(TIMESTAMP '2026-03-22 16:00:00') AS later FROM passages
+          WHERE cost_s IS NOT NULL AND gps_ts IS NOT NULL),
+means AS (SELECT in_link, out_link, hour_of_day, avg(cost_s) AS m FROM timed WHERE NOT later GROUP BY ALL),
+tested AS (SELECT p.cost_s, c.cost_s AS stored, coalesce(m, c.cost_s) AS m
+           FROM timed p JOIN turn_costs c USING (intersection_id, in_link, out_link, hour_of_day)
+           LEFT JOIN means USING (in_link, out_link, hour_of_day) WHERE later AND c.cost_s IS NOT NULL),
+weights AS (SELECT CAST(range AS INTEGER) AS weight_pct FROM range(0, 101, 10))
+SELECT weight_pct, count(cost_s) AS passages_n, avg(abs(stored * (1 - weight_pct / 100) + m * weight_pct / 100 - cost_s)) AS mae_s,
+       sqrt(avg(pow(stored * (1 - weight_pct / 100) + m * weight_pct / 100 - cost_s, 2))) AS rmse_s
+FROM weights LEFT JOIN tested ON true GROUP BY weight_pct
+"""
