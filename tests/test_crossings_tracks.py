@@ -39,9 +39,9 @@ def _trips(spark, docs):
 def test_text_after_the_track_makes_it_invalid(spark):
     # Made-up damaged documents.
     good = '{"1":{"lonlat":[{"lon":1,"lat":1}]}}'
-    docs = [good, f" {good}\n", good + " xyz", good + good, "5", "", None]
+    docs = [good, f" {good}\n", good + " xyz", good + good, good + ', "x": 1', good + "," + good, "5", "", None]
     rows = decode_tracks(_trips(spark, docs)).orderBy("trip_id").collect()
-    assert [r["track"] is not None for r in rows] == [True, True, False, False, False, False, False]
+    assert [r["track"] is not None for r in rows] == [True, True] + [False] * 7
 
 
 def test_decode_variants(spark):

@@ -126,12 +126,12 @@ def _total(lengths: Column) -> Column:
 
 
 def ways_beyond(links: DataFrame, starts: DataFrame, limit_m: float, max_hops: int = 16) -> DataFrame:
-    """The ways on from both ends of each start link, as far as ``limit_m`` metres past that end.
+    """The ways over each start link and on from both its ends, as far as ``limit_m`` metres past that end.
 
     One row per start link, direction (``dir`` 1 downstream, -1 upstream) and way: ``path``
     with the start link first, its last link ``link_id`` with vertices ``pts`` in walking
     order, and the metres past the start link at which that link begins and ends, ``enter_m``
-    and ``leave_m``. Where a way ends early, at a dead end or the hop limit, another row with
+    and ``leave_m``; the start link itself ends at 0. Where a way ends early, at a dead end or the hop limit, another row with
     ``open`` false covers all metres from there on. No way visits a node twice.
     """
     checkpoint_root(links.sparkSession)
@@ -142,12 +142,12 @@ def ways_beyond(links: DataFrame, starts: DataFrame, limit_m: float, max_hops: i
 
     def from_end(direction: int, node: str, pts: Column) -> DataFrame:
         return ends.select(F.col("link_id").alias("start_link"), F.lit(direction).alias("dir"), F.array("link_id").alias("path"),
-                           "link_id", pts.alias("pts"), F.lit(0.0).alias("enter_m"), F.lit(0.0).alias("leave_m"),
+                           "link_id", pts.alias("pts"), (-_total(segment_lengths(pts))).alias("enter_m"), F.lit(0.0).alias("leave_m"),
                            F.col(node).alias("node"), F.array("from_node", "to_node").alias("visited"))
 
     frontier = from_end(1, "to_node", F.col("shape")).unionByName(from_end(-1, "from_node", F.reverse("shape")))
     frontier = frontier.checkpoint(eager=True)
-    found: list[DataFrame] = []
+    found = [frontier.select(*columns, F.lit(True).alias("open"))]
     for hop in range(1, max_hops + 1):
         short = frontier.where(F.col("leave_m") < limit_m)
         step = short.join(candidates, (short["dir"] == candidates["c_dir"]) & (short["node"] == candidates["c_near"])
@@ -177,42 +177,46 @@ def offsets_from_points(links: DataFrame, points: DataFrame, distances_m: tuple[
     missing give no rows. The rules and results are those of ``offset_along_network``, measured
     from that place. The roads are walked once per link, and all points on it share the walk.
     """
-    def placed(i: Column) -> Column:
-        a, b = F.get("shape", i - 1), F.get("shape", i)
-        at = project_on_segment(F.struct(F.col("start_lon").alias("lon"), F.col("start_lat").alias("lat")), a, b)
+    def snapped(i: Column) -> Column:
+        here = F.struct(F.col("start_lon").alias("lon"), F.col("start_lat").alias("lat"))
+        return F.struct(i.alias("i"), project_on_segment(here, F.get("shape", i - 1), F.get("shape", i)).alias("at"))
+
+    def measured(s: Column) -> Column:
+        a, at = F.get("shape", s["i"] - 1), s["at"]
         off_m = haversine_m(F.col("start_lon"), F.col("start_lat"), at["lon"], at["lat"], None)
-        along_m = _total(F.slice("lengths", 1, i - 1)) + haversine_m(a["lon"], a["lat"], at["lon"], at["lat"], None)
-        return F.struct(off_m.alias("off_m"), i.alias("i"), along_m.alias("along_m"))
+        along_m = _total(F.slice("lengths", 1, s["i"] - 1)) + haversine_m(a["lon"], a["lat"], at["lon"], at["lat"], None)
+        return F.struct(off_m.alias("off_m"), s["i"].alias("i"), along_m.alias("along_m"))
+
+    # Whatever depends on a road alone is worked out once for each road, not for each point.
+    roads = links.select(F.col("link_id").alias("start_link"), "shape", segment_lengths(F.col("shape")).alias("lengths"))
+    roads = broadcast_if_small(roads.withColumn("length_m", _total(F.col("lengths"))).checkpoint(eager=True))
+    ways = ways_beyond(links, links.select("link_id"), max(abs(d) for d in distances_m), max_hops)
+    ways = ways.withColumnRenamed("start_link", "way_start").withColumn("ends_m", running_sum(segment_lengths(F.col("pts"))))
+    ways = broadcast_if_small(ways.checkpoint(eager=True))
 
-    roads = broadcast_if_small(links.select(F.col("link_id").alias("start_link"), "shape",
-                                            segment_lengths(F.col("shape")).alias("lengths")))
-    key = ["start_link", "start_lon", "start_lat", "distance_m"]
     starts = points.select(F.col("link_id").alias("start_link"), F.col("lon").alias("start_lon"),
                            F.col("lat").alias("start_lat")).distinct().join(roads, "start_link")
-    along_m = F.coalesce(F.array_min(F.transform(segment_numbers(F.col("shape")), placed))["along_m"], F.lit(0.0))
-    starts = starts.select("*", along_m.alias("along_m"), _total(F.col("lengths")).alias("length_m")).select(
+    nearest = F.array_min(F.transform(F.transform(segment_numbers(F.col("shape")), snapped), measured))
+    starts = starts.select("start_link", "start_lon", "start_lat", "length_m", nearest["along_m"].alias("along_m")).select(
         "*", F.explode(F.array(*[F.lit(float(d)) for d in distances_m])).alias("distance_m"))
-    down = F.col("distance_m") > 0
-    own_m = F.when(down, F.col("length_m") - F.col("along_m")).otherwise(F.col("along_m"))
-    starts = starts.withColumn("beyond_m", F.abs("distance_m") - own_m)
-
-    inside = starts.where("beyond_m <= 0").select(
-        *key, F.array("start_link").alias("path"), F.col("start_link").alias("link_id"), F.col("shape").alias("pts"),
-        (F.col("along_m") + F.col("distance_m")).alias("rest_m"), F.lit(True).alias("reached"))
-    ways = ways_beyond(links, links.select("link_id"), max(abs(d) for d in distances_m), max_hops)
-    ways = broadcast_if_small(ways.withColumnRenamed("start_link", "way_start").checkpoint(eager=True))
-    after = starts.where("beyond_m > 0").select(*key, "beyond_m", F.when(down, 1).otherwise(-1).alias("side"))
-    after = after.join(ways, (F.col("start_link") == F.col("way_start")) & (F.col("side") == F.col("dir"))
-                       & (F.col("beyond_m") > F.col("enter_m")) & (F.col("beyond_m") <= F.col("leave_m"))).select(
-        *key, "path", "link_id", "pts", (F.col("beyond_m") - F.col("enter_m")).alias("rest_m"), F.col("open").alias("reached"))
-
-    both = inside.unionByName(after)
-    # A place beyond the last vertex by no more than rounding is that vertex.
-    located = both.select("*", *(v.alias("_" + k) for k, v in _locate(F.col("pts"), F.col("rest_m")).items()))
-    exact = F.when(F.col("reached") & (F.col("_idx") > 0), _interpolate("pts", "_seg", "_cum", "_idx", "rest_m"))
-    return located.withColumn("at", F.coalesce(exact, F.try_element_at("pts", F.lit(-1)))).select(
+    along_m = F.coalesce("along_m", F.lit(0.0))
+    beyond_m = F.abs("distance_m") - F.when(F.col("distance_m") > 0, F.col("length_m") - along_m).otherwise(along_m)
+    starts = starts.withColumn("beyond_m", beyond_m).withColumn("side", F.signum("distance_m").cast("int"))
+    there = starts.join(ways, (F.col("start_link") == F.col("way_start")) & (F.col("side") == F.col("dir"))
+                        & (F.col("beyond_m") > F.col("enter_m")) & (F.col("beyond_m") <= F.col("leave_m")))
+
+    rest_m = F.col("beyond_m") - F.col("enter_m")
+    # Rounding must not carry a place past the last segment.
+    segment = F.least(F.size(F.filter("ends_m", lambda end: end < rest_m)), F.size("ends_m") - 1)
+    there = there.withColumn("rest_m", rest_m).withColumn("segment", segment)
+    a, b = F.get("pts", F.col("segment")), F.get("pts", F.col("segment") + 1)
+    begin_m = F.coalesce(F.get("ends_m", F.col("segment") - 1), F.lit(0.0))
+    part = F.least((F.col("rest_m") - begin_m) / (F.get("ends_m", F.col("segment")) - begin_m), F.lit(1.0))
+    last = F.try_element_at("pts", F.lit(-1))
+    return there.select(
         "start_link", "start_lon", "start_lat", F.col("distance_m").cast("int").alias("distance_m"), "path", "link_id",
-        "at.lon", "at.lat", "reached")
+        *(F.when(F.col("open"), a[c] + part * (b[c] - a[c])).otherwise(last[c]).alias(c) for c in ("lon", "lat")),
+        F.col("open").alias("reached"))
 
 
 def best_gate(offsets: DataFrame) -> DataFrame:

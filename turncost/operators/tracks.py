@@ -114,16 +114,13 @@ def match_ends(ends: DataFrame, moves: DataFrame, keep: list[str] | None = None,
     # explode_outer plus a filter on the generated column: a filter on ``ends`` itself
     # (explicit, or the one Spark infers for explode) would be pushed below the scan-side
     # exchange and repeat the whole decode there.
-    # The exits are laid out once for each trip, not for each of its links.
-    laid_out = ends.select(*keep, "ends", F.col("ends.link_id").alias("exit_links"), F.col("ends.first_fix").alias("exit_fixes"))
-    legs = laid_out.select(*keep, "exit_links", "exit_fixes", F.explode_outer("ends").alias("leg")).where(F.col("leg").isNotNull())
-    legs = legs.select(*keep, F.col("leg.link_id").alias("in_link"), F.col("leg.last_fix").alias("entry_fix"),
-                       "exit_links", "exit_fixes")
+    legs = ends.select(*keep, "ends", F.explode_outer("ends").alias("leg")).where(F.col("leg").isNotNull())
+    legs = legs.select(*keep, "ends", F.col("leg.link_id").alias("in_link"), F.col("leg.last_fix").alias("entry_fix"))
     right = F.broadcast(moves) if broadcast_moves else moves
     j = legs.join(right, "in_link")
-    j = j.withColumn("_exit", F.array_position("exit_links", F.col("out_link")).cast("int")).where(F.col("_exit") > 0)
+    j = j.withColumn("_exit", F.array_position("ends.link_id", F.col("out_link")).cast("int")).where(F.col("_exit") > 0)
     move_cols = [c for c in moves.columns if c != "in_link"]
-    return j.select(*keep, "in_link", *move_cols, "entry_fix", F.get("exit_fixes", F.col("_exit") - 1).alias("exit_fix"))
+    return j.select(*keep, "in_link", *move_cols, "entry_fix", F.get("ends", F.col("_exit") - 1)["first_fix"].alias("exit_fix"))
 
 
 def match_movements(trips: DataFrame, moves: DataFrame, keep: list[str] | None = None,
