@@ -1,8 +1,11 @@
+import contextlib
+import io
 import json
 
 from turncost import schemas
 from turncost.operators.crossings import movements, parse_crossings
 from turncost.operators.tracks import decode_tracks, match_movements, track_fixes, trips_mentioning
+from turncost.plans import jobs
 
 
 def _parse(spark, lines):
@@ -87,3 +90,10 @@ def test_fix_positions_and_empty_exit(spark):
     m = match_movements(trips, moves).collect()
     assert len(m) == 2
     assert m[0].entry_fix.lon == 2.0 and m[0].exit_fix is None
+
+
+def test_hourly_costs_decode_each_track_once(spark, sf0001):
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        jobs.hourly_turn_costs(spark, sf0001).explain("extended")
+    optimized = plan.getvalue().split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert sum("from_json" in line for line in optimized.splitlines()) == 1
