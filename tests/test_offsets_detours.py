@@ -1,7 +1,9 @@
 """Walks from points on links, and detours, against plain Python."""
 
+import contextlib
 import datetime as dt
 import heapq
+import io
 import math
 
 import pytest
@@ -11,6 +13,7 @@ from tests.test_network import LINKS, _plain
 from turncost import schemas
 from turncost.operators.detours import trip_detours
 from turncost.operators.network import offset_along_network, offsets_from_points
+from turncost.plans import jobs
 
 
 def place_on(shape, lon, lat):
@@ -146,3 +149,11 @@ def test_detours_of_odd_trips(spark):
               spark.createDataFrame(costs, schemas.TURN_COSTS)]
     got = check_detours(spark, _plain(), rows, stored, frames)
     assert got.keys() == {0, 1, 2} and got[2].ratio > 1
+
+
+def test_points_are_placed_on_their_links_by_compiled_expressions(spark, sf0001):
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        jobs.network_offset_points(spark, sf0001).explain("extended")
+    optimized = plan.getvalue().split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    distances = [line for line in optimized.splitlines() if "ASIN" in line]
+    assert distances and not any("lambdafunction" in line for line in distances)
