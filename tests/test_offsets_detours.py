@@ -12,6 +12,7 @@ from tests import brute
 from tests.test_network import LINKS, _plain
 from turncost import schemas
 from turncost.operators.detours import trip_detours
+from turncost.operators.graph import shortest_ways
 from turncost.operators.network import offset_along_network, offsets_from_points
 from turncost.plans import jobs
 
@@ -157,3 +158,35 @@ def test_points_are_placed_on_their_links_by_compiled_expressions(spark, sf0001)
     optimized = plan.getvalue().split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
     distances = [line for line in optimized.splitlines() if "ASIN" in line]
     assert distances and not any("lambdafunction" in line for line in distances)
+
+
+def chain(n, metres=300.0):
+    """Made-up two-way street of ``n`` blocks going east: links 1 to n ahead, 1001 and on back."""
+    step = metres / 111_319.49
+    at = [{"lon": 10.0 + i * step, "lat": 0.0} for i in range(n + 1)]
+    return [(i + 1, i, i + 1, at[i:i + 2]) for i in range(n)] + [(1001 + i, i + 1, i, at[i:i + 2][::-1]) for i in range(n)]
+
+
+def test_detours_on_a_long_street_take_no_more_jobs(spark):
+    day, jobs_n = dt.datetime(2026, 3, 2, 8, 30), []
+    costs = spark.createDataFrame([], schemas.TURN_COSTS)
+    for n in (6, 40):
+        # To the end, back, and on to the end again.
+        there, back = range(1, n + 1), range(1000 + n, 1000, -1)
+        route = ",".join(str(x) for x in [*there, *back, *there])
+        trips = spark.createDataFrame([(1, "V", day, route, None, day)], schemas.TRIPS)
+        spark.sparkContext.setJobGroup(f"street-{n}", "detours")
+        rows = trip_detours(trips, spark.createDataFrame(chain(n), schemas.ROAD_LINKS), costs).collect()
+        jobs_n.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"street-{n}")))
+        assert rows[0].fastest_s == pytest.approx(n * 36, rel=1e-4) and rows[0].ratio == pytest.approx(3)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs_n[1] < 2 * jobs_n[0]
+
+
+def test_ways_across_map_cells(spark):
+    # 20 km of street, a one-way shortcut of no length over most of it, and a node that nothing leads to.
+    links = spark.createDataFrame([*chain(66), (5000, 3, 60, None), (5001, 900, 0, None)], schemas.ROAD_LINKS)
+    pairs = spark.createDataFrame([(0, 66), (66, 0), (5, 5), (20, 62), (900, 1), (1, 900)], "start_node long, end_node long")
+    got = {(r.start_node, r.end_node): r.way for r in shortest_ways(links, pairs).collect()}
+    assert got == {(0, 66): [1, 2, 3, 5000, *range(61, 67)], (66, 0): [*range(1066, 1000, -1)], (5, 5): [],
+                   (20, 62): [*range(1020, 1003, -1), 5000, 61, 62], (900, 1): [5001, 1]}
