@@ -2,8 +2,11 @@ import contextlib
 import io
 import json
 
+from pyspark.sql import functions as F
+
 from turncost import schemas
 from turncost.operators.crossings import movements, parse_crossings
+from turncost.operators import tracks
 from turncost.operators.tracks import decode_tracks, match_movements, track_fixes, trips_mentioning
 from turncost.plans import jobs
 
@@ -69,6 +72,20 @@ def test_decode_variants(spark):
     assert len(rows) == 4
 
 
+def test_only_documents_of_other_types_are_parsed_leniently(spark, monkeypatch):
+    # Made-up documents; the last three don't fit the plain types.
+    plain = ['{"1":{"lonlat":[{"lon":"113.5","lat":-0.5,"DEVtimestamp":"10","GPStimestamp":11,"speed":0}]}, "x":{}, "1":{}}',
+             '{"2":{"lonlat":[{"lon":null,"lat":"0"},{}]},"3":null}', '{}']
+    other = ['{"4":{"lonlat":[{"lon":"east","lat":"007","DEVtimestamp":10.5,"speed":" 1 "}]}}',
+             '{"5":"{\\"lonlat\\":[{\\"lon\\":1}]}"}', '{"6":{"lonlat":[{"lon":1}]}']
+    trips = _trips(spark, plain + other)
+    lenient = trips.select("trip_id", tracks._lenient_track(trips["matgps"]).alias("track")).orderBy("trip_id").collect()
+    assert decode_tracks(trips, ["trip_id"]).orderBy("trip_id").collect() == lenient
+    monkeypatch.setattr(tracks, "_lenient_track", lambda matgps: F.lit(None).cast(tracks.TRACK_TYPE))
+    strict = decode_tracks(trips, ["trip_id"]).orderBy("trip_id").collect()
+    assert strict[:3] == lenient[:3] and [r.track for r in strict[3:]] == [None] * 3
+
+
 def test_exact_keys_versus_substring_filter(spark):
     # A made-up track whose key 1012 contains the text of link 101.
     doc = '{"1012":{"lonlat":[{"lon":0,"lat":0}]},"202":{"lonlat":[{"lon":0,"lat":0}]}}'
