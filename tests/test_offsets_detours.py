@@ -190,3 +190,30 @@ def test_ways_across_map_cells(spark):
     got = {(r.start_node, r.end_node): r.way for r in shortest_ways(links, pairs).collect()}
     assert got == {(0, 66): [1, 2, 3, 5000, *range(61, 67)], (66, 0): [*range(1066, 1000, -1)], (5, 5): [],
                    (20, 62): [*range(1020, 1003, -1), 5000, 61, 62], (900, 1): [5001, 1]}
+
+
+def test_points_are_placed_without_sorting_them(spark, sf0001):
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        jobs.network_offset_points(spark, sf0001).explain()
+    assert "HashAggregate" in plan.getvalue() and "SortAggregate" not in plan.getvalue()
+
+
+def test_odd_points_and_links(spark):
+    # Made-up links: 20 goes 111 m east and back over the same line, 21 comes twice, 22 and 23 have no segment.
+    at = [{"lon": x, "lat": 0.0} for x in (0.0, 0.001, 0.0)]
+    links = [(20, 1, 2, at), (21, 3, 4, at[:2]), (21, 3, 4, at[1:]), (22, 5, 6, None), (23, 7, 8, at[:1])]
+    points = [(20, 0.0005, 0.0001), (20, None, 0.0), (20, math.nan, 0.0), (21, 0.0002, 0.0), (21, 0.0002, 0.0), (22, 0.0, 0.0),
+              (23, 0.0, 0.0), (None, 0.0, 0.0), (99, 0.0, 0.0)]
+    frames = spark.createDataFrame(links, schemas.ROAD_LINKS), spark.createDataFrame(points, "link_id long, lon double, lat double")
+    found = {}
+    for r in offsets_from_points(*frames, (-50, 50)).collect():
+        found.setdefault((r.start_link, str(r.start_lon), r.distance_m), []).append((None if r.lon is None else round(r.lon, 6), r.reached))
+    # A point beside the doubled line starts on its first pass; one without a place, at the link's start.
+    assert {k: sorted(v) for k, v in found.items()} == {
+        (20, "0.0005", -50): [(0.000051, True)], (20, "0.0005", 50): [(0.000949, True)],
+        (20, "None", -50): [(0.0, False)], (20, "None", 50): [(0.000449, True)],
+        (20, "nan", -50): [(0.000551, True)], (20, "nan", 50): [(0.000551, True)],
+        (21, "0.0002", -50): [(0.0, False), (0.000351, True), (0.000649, True), (0.001, False)],
+        (21, "0.0002", 50): [(0.0, False), (0.000351, True), (0.000649, True), (0.001, False)],
+        (22, "0.0", -50): [(None, False)], (22, "0.0", 50): [(None, False)],
+        (23, "0.0", -50): [(0.0, False)], (23, "0.0", 50): [(0.0, False)]}
