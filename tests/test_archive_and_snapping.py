@@ -1,4 +1,6 @@
+import contextlib
 import datetime as dt
+import io
 
 import pytest
 
@@ -73,3 +75,19 @@ def test_snapping_matches_exhaustive_search(spark, sf0001):
             assert got[k] == (None, None)
         else:
             assert got[k][1] == want[1] and got[k][0] == pytest.approx(want[0], abs=1e-4)
+
+
+def test_snapping_computes_each_step_once(spark):
+    # Made-up links: both ways of one street, a link of no length, one that comes twice and one without a shape.
+    west, east, north = ({"lon": 0.0, "lat": 0.0}, {"lon": 0.001, "lat": 0.0}, {"lon": 0.001, "lat": 0.002})
+    links = spark.createDataFrame([(8, 2, 1, [east, west]), (7, 1, 2, [west, east]), (6, 3, 3, [north, north]), (5, 2, 3, None),
+                                   (9, 2, 3, [east, north]), (9, 2, 3, [east, north])], schemas.ROAD_LINKS)
+    points = spark.createDataFrame([("0.0005,0.0001",), ("0.0005,0.0001",), ("0.00101,0.0021",), ("1,1",), ("x",), (None,)], "lonlat string")
+    snapped = snap_to_links(points.withColumn("pt", lonlat_point("lonlat")), links)
+    got = [(r.lonlat, r.link_id, r.dist_m, r.radius_m) for r in snapped.collect()]
+    assert sorted(got, key=str) == sorted([("0.0005,0.0001", 7, 11.1319, 15)] * 2 + [
+        ("0.00101,0.0021", 6, 11.1875, 15), ("1,1", None, None, None), ("x", None, None, None), (None, None, None, None)], key=str)
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        snapped.explain("extended")
+    optimized = plan.getvalue().split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert 0 < sum(line.count("COS(") for line in optimized.splitlines() if "array_min" in line) <= 3

road_snapping: compute each step of the nearest-road search once

Symptom: snapping 402,976 fixes took 296 s of task CPU.
Evidence: 269 s went into choosing the nearest segment. Spark interprets functions over arrays and computes an expression again at each use; the plan held 76 cosines per segment.
Fix: whatever a later step uses more than once is now a field made by the step before. Three cosines per segment are left.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 966 -> 453 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 78 -> 31 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 4725 -> 1608 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 207 -> 82 s, peak JVM execution memory of a task 105 -> 105 MB; with hot keys, at 1 GB of input CPU 870 -> 357 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 69 -> 24 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -34,7 +34,11 @@ def haversine_m(lon1, lat1, lon2, lat2, digits: int | None = 4) -> Column:
     ``digits`` rounds half up to that many decimals (the project's distance
     convention); ``None`` returns the unrounded value. NULL in, NULL out.
     """
-    h = half_chord_square(lon1, lat1, lon2, lat2)
+    return metres(half_chord_square(lon1, lat1, lon2, lat2), digits)
+
+
+def metres(h: Column, digits: int | None = 4) -> Column:
+    """The distance that ``half_chord_square`` stands for, rounded as ``haversine_m`` does."""
     # least() would skip NULLs, so clamp explicitly; asin(>1) is NaN.
     h = F.when(h > 1.0, F.lit(1.0)).otherwise(h)
     d = F.lit(2.0 * EARTH_RADIUS_M) * F.asin(F.sqrt(h))
@@ -87,21 +91,21 @@ def project_on_segment(p: Column, a: Column, b: Column) -> Column:
     )
 
 
-def flat_segment(a: Column, b: Column) -> list[Column]:
-    """Fields of the segment ``a``-``b`` for ``shares_along``: all that doesn't depend on the point."""
-    k = F.cos(F.radians(a["lat"]))
+def flat_segment(a: Column, b: Column, k: Column | None = None) -> list[Column]:
+    """Fields of the segment ``a``-``b`` for ``share_along``: all that doesn't depend on the point.
+
+    ``k`` is the cosine of the latitude of ``a``, where it's known already.
+    """
+    k = F.cos(F.radians(a["lat"])) if k is None else k
     dx, dy = b["lon"] * k - a["lon"] * k, b["lat"] - a["lat"]
     return [a.alias("a"), b.alias("b"), k.alias("k"), (a["lon"] * k).alias("ax"), dx.alias("dx"), dy.alias("dy"),
             (dx * dx + dy * dy).alias("den")]
 
 
-def shares_along(lon: Column, lat: Column, segments: Column) -> Column:
-    """How far along each segment of an array, from 0 to 1, ``project_on_segment`` puts a point.
-
-    The segments have the fields of ``flat_segment``.
-    """
-    return F.transform(segments, lambda s: F.when(s["den"] > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), (
-        (lon * s["k"] - s["ax"]) * s["dx"] + (lat - s["a"]["lat"]) * s["dy"]) / s["den"]))).otherwise(F.lit(0.0)))
+def share_along(lon: Column, lat: Column, s: Column) -> Column:
+    """How far along a segment, from 0 to 1, ``project_on_segment`` puts a point; ``s`` has the fields of ``flat_segment``."""
+    along = ((lon * s["k"] - s["ax"]) * s["dx"] + (lat - s["a"]["lat"]) * s["dy"]) / s["den"]
+    return F.when(s["den"] > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), along))).otherwise(F.lit(0.0))
 
 
 def part_way(a: Column, b: Column, share: Column) -> tuple[Column, Column]:
